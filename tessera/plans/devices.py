@@ -13,7 +13,7 @@ from tessera.session import read_table, run_dir, table_path
 from tessera.sources.topics import DEVICE_FIELDS, distinct_records, good_readings, with_reading_fields
 from tessera.streaming.sinks import (VersionedTotals, batch_deltas, keyed_upserts, latest_per_key, read_deltas,
                                      run_until_done)
-from tessera.streaming.sources import table_stream
+from tessera.streaming.sources import dedupe_records, table_stream
 
 # Good readings in DuckDB, shared by the reference queries below.
 READINGS_CTE = r"""
@@ -150,11 +150,9 @@ def readings_total_order(spark: SparkSession, base: str, n: int = 3, target: str
 # ---------------------------------------------------------------- streams
 
 def _reading_stream(spark: SparkSession, base: str, max_files: int | None, horizon: str) -> DataFrame:
-    """Good readings of the device topic as a stream. Redelivered records are dropped
-    while they are within ``horizon`` of the newest broker time seen."""
+    """Good readings of the device topic as a stream, redelivered records dropped."""
     recs = table_stream(spark, table_path(base, "device_messages"), max_files)
-    deduped = recs.withWatermark("timestamp", horizon).dropDuplicatesWithinWatermark(
-        ["topic", "partition", "offset"])
+    deduped = dedupe_records(recs, ["topic", "partition", "offset"], horizon)
     return with_reading_fields(deduped).where("good").withColumnRenamed("timestamp", "ts")
 
 
@@ -165,7 +163,7 @@ SELECT time_bucket(INTERVAL 60 SECOND, ts) AS window_start, time_bucket(INTERVAL
 
 
 def equipment_tumbling_minutes(spark: SparkSession, base: str, max_files: int | None = None,
-                               horizon: str = "7 days", target: str | None = None) -> DataFrame:
+                               horizon: str | None = None, target: str | None = None) -> DataFrame:
     """Count, mean and maximum reading per equipment in 60-second tumbling windows of broker
     time, read as a stream. Each micro-batch stores its partial sums per window; the result
     re-aggregates them, so late records still count in their own window."""
@@ -194,14 +192,14 @@ FROM g JOIN equipment_ops e ON g.equipment_id = e.equipment_id AND e.op = 'AVG'
 
 
 def iot_minute_averages(spark: SparkSession, base: str, max_files: int | None = None,
-                        horizon: str = "7 days", target: str | None = None) -> DataFrame:
+                        horizon: str | None = None, target: str | None = None) -> DataFrame:
     """Mean reading per (organisation, device, equipment, minute of broker time) for
     equipment typed exactly ``AVG``, read as a stream. Bad records are quarantined; each
     micro-batch writes the updated means as cells ``f:v`` and ``f:t`` under the row key
     orgId+devId+equipmentId+yyyyMMddHHmm, with the batch id as the cell version."""
     target = target or run_dir(spark, "iot_minute_averages")
     recs = table_stream(spark, table_path(base, "device_messages"), max_files)
-    deduped = recs.withWatermark("timestamp", horizon).dropDuplicatesWithinWatermark(["topic", "partition", "offset"])
+    deduped = dedupe_records(recs, ["topic", "partition", "offset"], horizon)
     parsed = with_reading_fields(deduped)
     ops = read_table(spark, base, "equipment_ops").where(F.col("op") == "AVG")
     enriched = with_equipment_op(spark, parsed.where("good"), ops).where(F.col("op").isNotNull())

@@ -31,3 +31,17 @@ def table_stream(spark: SparkSession, path: str, max_files_per_trigger: int | No
         parent, name = path.rstrip("/").rsplit("/", 1)
         return reader.option("pathGlobFilter", name).load(parent)
     return reader.load(path)
+
+
+def dedupe_records(stream: DataFrame, keys: list[str], horizon: str | None = None,
+                   time_col: str = "timestamp") -> DataFrame:
+    """Drops redelivered records (equal ``keys``) from a stream.
+
+    Without ``horizon`` every key seen is kept in the state store, so the result is exact
+    however records are batched; use the RocksDB state store provider to keep that state on
+    disk. With ``horizon`` (e.g. ``"7 days"``) keys are forgotten once the watermark on
+    ``time_col`` passes them, which bounds the state but drops records that arrive later
+    than the horizon behind the newest one; use it only for time-ordered sources."""
+    if horizon is None:
+        return stream.dropDuplicates(keys)
+    return stream.withWatermark(time_col, horizon).dropDuplicatesWithinWatermark(keys)
