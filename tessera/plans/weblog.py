@@ -314,3 +314,31 @@ def teacher_counts_by_subject_folders(spark: SparkSession, base: str, target: st
     (counts.repartition("subject").sortWithinPartitions("subject", F.desc("cnts"), "teacher")
      .write.mode("overwrite").partitionBy("subject").parquet(target))
     return read_back(spark, target, "teacher string, cnts bigint, subject string").select("subject", "teacher", "cnts")
+
+
+# ---------------------------------------------------------------- loading day files
+
+LOG_COLUMNS_DDL = "ip STRING, uid STRING, access_time STRING, url STRING"
+
+
+def load_access_log_days(spark: SparkSession, day_files: str, target: str, table: str | None = None,
+                         day_pattern: str = r"([0-9]{4}-[0-9]{2}-[0-9]{2})") -> DataFrame:
+    """Creates a day-partitioned access-log table (and an empty table with the same
+    layout), loads the comma-separated files under ``day_files`` into the partitions named
+    by the day in each file name, and lists the partitions with their row counts.
+
+    The files are read in one job and inserted with dynamic partitioning, so every file
+    lands in its own day partition without a job per day."""
+    import uuid
+    table = table or f"access_log_{uuid.uuid4().hex[:8]}"
+    spark.sql(f"CREATE TABLE {table} ({LOG_COLUMNS_DDL}, day STRING) USING parquet PARTITIONED BY (day) "
+              f"LOCATION '{target}/{table}'")
+    spark.sql(f"CREATE TABLE {table}_layout LIKE {table} LOCATION '{target}/{table}_layout'")
+    files = (spark.read.schema("ip string, uid string, access_time string, url string")
+             .option("sep", ",").option("header", "false").csv(day_files)
+             .withColumn("day", F.regexp_extract(F.col("_metadata.file_name"), day_pattern, 1)))
+    files.select("ip", "uid", "access_time", "url", "day").write.insertInto(table)
+    listed = spark.sql(f"SHOW PARTITIONS {table}").select(
+        F.regexp_extract("partition", r"^day=(.*)$", 1).alias("day"))
+    counts = spark.table(table).groupBy("day").agg(F.count(F.lit(1)).alias("rows"))
+    return listed.join(counts, "day", "left").select("day", F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"))

@@ -21,12 +21,12 @@ def _norm(v, digits=9):
         return v.replace(tzinfo=None).isoformat()
     if isinstance(v, (bytes, bytearray)):
         return bytes(v)
+    if hasattr(v, "asDict"):
+        v = v.asDict()
     if isinstance(v, dict):
         return tuple(sorted((k, _norm(x, digits)) for k, x in v.items()))
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x, digits) for x in v)
-    if hasattr(v, "asDict"):
-        return tuple(_norm(x, digits) for x in v)
     return v
 
 
