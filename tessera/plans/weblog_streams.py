@@ -18,7 +18,7 @@ WITH h AS (SELECT url, epoch(try_strptime(access_time, '%Y-%m-%d %H:%M:%S'))::BI
            FROM access_log WHERE url IS NOT NULL AND try_strptime(access_time, '%Y-%m-%d %H:%M:%S') IS NOT NULL),
 c AS (SELECT url, pane, count(*) AS n FROM h GROUP BY url, pane)
 SELECT make_timestamp((pane - k) * 4 * 1000000) AS window_start,
-       make_timestamp((pane - k) * 4 * 1000000 + 86400 * 1000000) AS window_end, url, sum(n) AS cnts
+       make_timestamp((pane - k) * 4 * 1000000 + 86400000000::BIGINT) AS window_end, url, sum(n) AS cnts
 FROM c, range(21600) t(k) GROUP BY 1, 2, 3
 """
 
@@ -46,7 +46,15 @@ def sliding_counts_from_panes(panes: DataFrame, key: str, panes_per_window: int,
     segments = (points.withColumn("level", F.sum("d").over(order.rowsBetween(Window.unboundedPreceding, 0)))
                 .withColumn("until", F.lead("at").over(order) - 1)
                 .where((F.col("level") > 0) & F.col("until").isNotNull()))
-    starts = segments.select(key, "level", F.explode(F.sequence("at", "until")).alias("start"))
+    # Segments can span a whole window or more; they are cut into chunks of at most
+    # ``chunk`` starts and spread over the shuffle partitions before the expansion, since
+    # the expanded output is far larger than the segments the partition sizes were based on.
+    chunk = max(w, 1)
+    pieces = segments.select(key, "level", "until", F.explode(F.sequence("at", "until", F.lit(chunk).cast("bigint"))).alias("c0"))
+    pieces = pieces.select(key, "level", "c0", F.least(F.col("c0") + (chunk - 1), F.col("until")).alias("c1"))
+    parts = int(panes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = pieces.repartition(parts, key, "c0")
+    starts = spread.select(key, "level", F.explode(F.sequence("c0", "c1")).alias("start"))
     return starts.select(F.timestamp_seconds(F.col("start") * pane_seconds).alias("window_start"),
                          F.timestamp_seconds((F.col("start") + w) * pane_seconds).alias("window_end"),
                          key, F.col("level").alias("cnts"))
