@@ -9,8 +9,8 @@ from tessera.operators.broadcast import bounded_broadcast
 from tessera.session import read_table
 
 ORDERS_WITH_CUSTOMER_SQL = """
-WITH c AS (SELECT c_custkey, arg_max(c_name, rn) AS c_name, arg_max(c_nationkey, rn) AS c_nationkey,
-                  arg_max(c_mktsegment, rn) AS c_mktsegment
+WITH c AS (SELECT c_custkey, arg_max_null(c_name, rn) AS c_name, arg_max_null(c_nationkey, rn) AS c_nationkey,
+                  arg_max_null(c_mktsegment, rn) AS c_mktsegment
            FROM (SELECT *, row_number() OVER () AS rn FROM customer) GROUP BY c_custkey)
 SELECT o_orderkey, o_custkey, o_totalprice, c_name, c_nationkey, c_mktsegment
 FROM orders LEFT JOIN c ON o_custkey = c_custkey
