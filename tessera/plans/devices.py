@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from tessera.operators.broadcast import bounded_broadcast
 from tessera.session import read_table, run_dir, table_path
 from tessera.sources.topics import DEVICE_FIELDS, distinct_records, good_readings, with_reading_fields
-from tessera.streaming.sinks import (VersionedTotals, batch_deltas, keyed_upserts, latest_per_key, read_deltas,
-                                     run_until_done)
+from tessera.streaming.offsets import ConsumedOffsets, deduplicated_batches
+from tessera.streaming.sinks import latest_per_key, read_deltas, run_until_done, write_batch
 from tessera.streaming.sources import dedupe_records, table_stream
 
 # Good readings in DuckDB, shared by the reference queries below.
@@ -149,13 +149,6 @@ def readings_total_order(spark: SparkSession, base: str, n: int = 3, target: str
 
 # ---------------------------------------------------------------- streams
 
-def _reading_stream(spark: SparkSession, base: str, max_files: int | None, horizon: str) -> DataFrame:
-    """Good readings of the device topic as a stream, redelivered records dropped."""
-    recs = table_stream(spark, table_path(base, "device_messages"), max_files)
-    deduped = dedupe_records(recs, ["topic", "partition", "offset"], horizon)
-    return with_reading_fields(deduped).where("good").withColumnRenamed("timestamp", "ts")
-
-
 EQUIPMENT_TUMBLING_MINUTES_SQL = READINGS_CTE + """
 SELECT time_bucket(INTERVAL 60 SECOND, ts) AS window_start, time_bucket(INTERVAL 60 SECOND, ts) + INTERVAL 60 SECOND AS window_end,
        equipment_id, count(*) AS n, avg(v) AS v_avg, max(v) AS v_max FROM g GROUP BY 1, 2, 3
@@ -163,20 +156,24 @@ SELECT time_bucket(INTERVAL 60 SECOND, ts) AS window_start, time_bucket(INTERVAL
 
 
 def equipment_tumbling_minutes(spark: SparkSession, base: str, max_files: int | None = None,
-                               horizon: str | None = None, target: str | None = None) -> DataFrame:
+                               target: str | None = None) -> DataFrame:
     """Count, mean and maximum reading per equipment in 60-second tumbling windows of broker
-    time, read as a stream. Each micro-batch stores its partial sums per window; the result
-    re-aggregates them, so late records still count in their own window."""
+    time, read as a stream. Redelivered records are dropped against the consumed offset
+    intervals; each micro-batch stores its partial sums per window under its batch id, and
+    the result re-aggregates them, so late records still count in their own window."""
     target = target or run_dir(spark, "equipment_tumbling_minutes")
-    stream = _reading_stream(spark, base, max_files, horizon)
-
-    def summarize(batch: DataFrame) -> DataFrame:
-        return (batch.groupBy(F.window("ts", "60 seconds").alias("w"), "equipment_id")
-                .agg(F.count(F.lit(1)).alias("n"), F.sum("v").alias("s"), F.max("v").alias("m"))
-                .select(F.col("w.start").alias("window_start"), "equipment_id", "n", "s", "m"))
-
-    run_until_done(stream.writeStream.foreachBatch(batch_deltas(f"{target}/deltas", summarize)),
-                   f"{target}/checkpoint")
+    consumed = ConsumedOffsets(spark, f"{target}/offsets")
+    records = table_stream(spark, table_path(base, "device_messages"), max_files).select(
+        "topic", "partition", "offset", "value", "timestamp")
+
+    def handle(fresh: DataFrame, batch_id: int) -> None:
+        good = with_reading_fields(fresh).where("good")
+        partial = (good.groupBy(F.window("timestamp", "60 seconds").alias("w"), "equipment_id")
+                   .agg(F.count(F.lit(1)).alias("n"), F.sum("v").alias("s"), F.max("v").alias("m"))
+                   .select(F.col("w.start").alias("window_start"), "equipment_id", "n", "s", "m"))
+        write_batch(partial, f"{target}/deltas", batch_id)
+
+    run_until_done(records.writeStream.foreachBatch(deduplicated_batches(consumed, handle)), f"{target}/checkpoint")
     d = read_deltas(spark, f"{target}/deltas", "window_start timestamp, equipment_id string, n long, s double, m double")
     agg = d.groupBy("window_start", "equipment_id").agg(F.sum("n").alias("n"), F.sum("s").alias("s"),
                                                          F.max("m").alias("v_max"))

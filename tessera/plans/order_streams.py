@@ -1,72 +1,75 @@
 """Streaming jobs over the ``orders`` topic: running revenue totals with an offset ledger,
 sliding-window counts and per-batch counts.
 
-Redelivered records are dropped on (topic, partition, offset) by the stream itself (see
-``tessera.streaming.sources.dedupe_records``).
+Every job runs its micro-batches through ``tessera.streaming.offsets``: redelivered records
+are dropped against the consumed offset intervals, the batch's results are stored under its
+batch id, and only then are its offsets recorded.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from tessera.operators.ranges import with_ip_label
-from tessera.plans.orders import ORDERS_CTE, offsets_after, upsert_ledger
+from tessera.plans.orders import ORDERS_CTE
 from tessera.session import read_table, run_dir, table_path
-from tessera.sources.topics import RECORD_KEYS, with_order_fields
-from tessera.streaming.sinks import VersionedTotals, batch_deltas, read_deltas, run_until_done
-from tessera.streaming.sources import dedupe_records, path_exists, table_stream
+from tessera.sources.topics import with_order_fields
+from tessera.streaming.offsets import ConsumedOffsets, deduplicated_batches, ledger_from_intervals
+from tessera.streaming.sinks import VersionedTotals, read_deltas, run_until_done, write_batch
+from tessera.streaming.sources import path_exists, table_stream
 
 MONEY = "decimal(38,2)"
 
 
-def order_stream(spark: SparkSession, base: str, max_files: int | None = None, horizon: str | None = None) -> DataFrame:
-    """All distinct order records as a stream, with ``is_order`` and the parsed fields."""
-    recs = table_stream(spark, table_path(base, "order_records"), max_files)
-    deduped = dedupe_records(recs, RECORD_KEYS, horizon)
-    return with_order_fields(deduped)
+def run_order_batches(spark: SparkSession, base: str, target: str, handle: Callable[[DataFrame, int], None],
+                      max_files: int | None = None) -> ConsumedOffsets:
+    """Streams the orders topic from its earliest record and calls ``handle(orders,
+    batch_id)`` with the batch's new records, parsed (``is_order`` and the order fields)."""
+    consumed = ConsumedOffsets(spark, f"{target}/offsets")
+    records = table_stream(spark, table_path(base, "order_records"), max_files).select(
+        "topic", "partition", "offset", "value", "timestamp")
+
+    def on_fresh(fresh: DataFrame, batch_id: int) -> None:
+        handle(with_order_fields(fresh), batch_id)
+
+    run_until_done(records.writeStream.foreachBatch(deduplicated_batches(consumed, on_fresh)), f"{target}/checkpoint")
+    return consumed
 
 
 def _running_revenue(spark: SparkSession, base: str, job: str, keys: list[str], schema: str,
-                     summarize, group_id: str, max_files: int | None, horizon: str,
-                     target: str | None) -> tuple[VersionedTotals, str]:
+                     summarize, max_files: int | None, target: str | None) -> VersionedTotals:
     target = target or run_dir(spark, job)
     totals = VersionedTotals(spark, f"{target}/totals", keys, ["revenue", "orders"], schema)
-    ledger_root = f"{target}/ledger"
-
-    def per_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            delta = summarize(batch.where("is_order"))
-            totals(delta, batch_id)
-            # Offsets are recorded only after the totals of the batch are stored.
-            prev = None
-            if batch_id > 0 and path_exists(spark, f"{ledger_root}/v={batch_id - 1}"):
-                prev = spark.read.parquet(f"{ledger_root}/v={batch_id - 1}")
-            upsert_ledger(prev, offsets_after(batch, group_id)).write.mode("overwrite").parquet(
-                f"{ledger_root}/v={batch_id}")
-        finally:
-            batch.unpersist()
-
-    stream = order_stream(spark, base, max_files, horizon)
-    run_until_done(stream.writeStream.foreachBatch(per_batch), f"{target}/checkpoint")
-    return totals, ledger_root
+
+    def handle(parsed: DataFrame, batch_id: int) -> None:
+        totals(summarize(parsed.where("is_order")), batch_id)
+
+    run_order_batches(spark, base, target, handle, max_files)
+    return totals
+
+
+def offset_ledger(spark: SparkSession, target: str, group_id: str = "order_revenue") -> DataFrame:
+    """The ledger of a finished or running order stream: next offset per partition."""
+    return ledger_from_intervals(ConsumedOffsets(spark, f"{target}/offsets").current(), group_id)
 
 
 ORDER_REVENUE_TOTAL_SQL = ORDERS_CTE + "SELECT sum(amount) AS total, count(*) AS orders FROM o"
 
 
-def order_revenue_total(spark: SparkSession, base: str, group_id: str = "order_revenue",
-                        max_files: int | None = None, horizon: str | None = None, target: str | None = None) -> DataFrame:
+def order_revenue_total(spark: SparkSession, base: str, max_files: int | None = None,
+                        target: str | None = None) -> DataFrame:
     """Running total revenue and order count of all valid orders, read as a stream from
     the earliest offset. Each batch is added to a stored totals table (idempotent by batch
-    id) before the consumed offsets are recorded in the ledger."""
+    id) before its offsets are recorded."""
     def summarize(o: DataFrame) -> DataFrame:
         return o.agg(F.sum("amount").cast(MONEY).alias("revenue"), F.count(F.lit(1)).alias("orders"))
 
-    totals, _ = _running_revenue(spark, base, "order_revenue_total", [], f"revenue {MONEY}, orders long",
-                                 summarize, group_id, max_files, horizon, target)
+    totals = _running_revenue(spark, base, "order_revenue_total", [], f"revenue {MONEY}, orders long",
+                              summarize, max_files, target)
     cur = totals.current()
     return cur.select(F.coalesce("revenue", F.lit(0)).cast(MONEY).alias("total"),
                       F.coalesce("orders", F.lit(0)).cast("long").alias("orders"))
@@ -77,17 +80,15 @@ SELECT category, sum(amount) AS revenue, count(*) AS orders FROM o GROUP BY cate
 """
 
 
-def order_revenue_by_category(spark: SparkSession, base: str, group_id: str = "order_revenue",
-                              max_files: int | None = None, horizon: str | None = None,
+def order_revenue_by_category(spark: SparkSession, base: str, max_files: int | None = None,
                               target: str | None = None) -> DataFrame:
     """Running revenue and order count per product category (exact text)."""
     def summarize(o: DataFrame) -> DataFrame:
         return o.groupBy("category").agg(F.sum("amount").cast(MONEY).alias("revenue"),
                                          F.count(F.lit(1)).alias("orders"))
 
-    totals, _ = _running_revenue(spark, base, "order_revenue_by_category", ["category"],
-                                 f"category string, revenue {MONEY}, orders long", summarize, group_id,
-                                 max_files, horizon, target)
+    totals = _running_revenue(spark, base, "order_revenue_by_category", ["category"],
+                              f"category string, revenue {MONEY}, orders long", summarize, max_files, target)
     return totals.current().select("category", F.col("revenue").cast(MONEY), "orders")
 
 
@@ -104,8 +105,7 @@ FROM o LEFT JOIN m ON o.ip = m.ip GROUP BY 1
 """
 
 
-def order_revenue_by_province(spark: SparkSession, base: str, group_id: str = "order_revenue",
-                              max_files: int | None = None, horizon: str | None = None,
+def order_revenue_by_province(spark: SparkSession, base: str, max_files: int | None = None,
                               target: str | None = None) -> DataFrame:
     """Running revenue per province of the buyer IP, unmatched addresses under the unknown
     label. The IP rules are joined to each micro-batch (range join per distinct ip)."""
@@ -117,9 +117,8 @@ def order_revenue_by_province(spark: SparkSession, base: str, group_id: str = "o
         return labelled.groupBy("province").agg(F.sum("a").cast(MONEY).alias("revenue"),
                                                 F.sum("c").alias("orders"))
 
-    totals, _ = _running_revenue(spark, base, "order_revenue_by_province", ["province"],
-                                 f"province string, revenue {MONEY}, orders long", summarize, group_id,
-                                 max_files, horizon, target)
+    totals = _running_revenue(spark, base, "order_revenue_by_province", ["province"],
+                              f"province string, revenue {MONEY}, orders long", summarize, max_files, target)
     return totals.current().select("province", F.col("revenue").cast(MONEY), "orders")
 
 
@@ -137,67 +136,64 @@ ORDER_WINDOW_TOTALS_SQL = _sliding_windows_sql("")
 
 
 def _sliding_counts(spark: SparkSession, base: str, job: str, keys: list[str], size: str, slide: str,
-                    max_files: int | None, horizon: str, target: str | None) -> DataFrame:
+                    max_files: int | None, target: str | None) -> DataFrame:
     target = target or run_dir(spark, job)
-    stream = order_stream(spark, base, max_files, horizon).where("is_order")
 
-    def summarize(batch: DataFrame) -> DataFrame:
-        return (batch.groupBy(F.window("timestamp", size, slide).alias("w"), *keys)
-                .agg(F.count(F.lit(1)).alias("cnts"))
-                .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), *keys, "cnts"))
+    def handle(parsed: DataFrame, batch_id: int) -> None:
+        counts = (parsed.where("is_order").groupBy(F.window("timestamp", size, slide).alias("w"), *keys)
+                  .agg(F.count(F.lit(1)).alias("cnts"))
+                  .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), *keys, "cnts"))
+        write_batch(counts, f"{target}/deltas", batch_id)
 
-    run_until_done(stream.writeStream.foreachBatch(batch_deltas(f"{target}/deltas", summarize)), f"{target}/checkpoint")
+    run_order_batches(spark, base, target, handle, max_files)
     key_schema = "".join(f", {k} string" for k in keys)
     d = read_deltas(spark, f"{target}/deltas", f"window_start timestamp, window_end timestamp{key_schema}, cnts long")
     return d.groupBy("window_start", "window_end", *keys).agg(F.sum("cnts").alias("cnts"))
 
 
 def order_sliding_category_counts(spark: SparkSession, base: str, size: str = "12 seconds", slide: str = "4 seconds",
-                                  max_files: int | None = None, horizon: str | None = None,
-                                  target: str | None = None) -> DataFrame:
+                                  max_files: int | None = None, target: str | None = None) -> DataFrame:
     """Orders per category in sliding windows of broker time, read as a stream. Each
     micro-batch stores its own window counts; the result sums them, so a restart neither
     loses nor double counts, and late orders still count in their windows."""
-    return _sliding_counts(spark, base, "order_sliding_category_counts", ["category"], size, slide,
-                           max_files, horizon, target)
+    return _sliding_counts(spark, base, "order_sliding_category_counts", ["category"], size, slide, max_files, target)
 
 
 def order_window_totals(spark: SparkSession, base: str, size: str = "12 seconds", slide: str = "4 seconds",
-                        max_files: int | None = None, horizon: str | None = None, target: str | None = None) -> DataFrame:
+                        max_files: int | None = None, target: str | None = None) -> DataFrame:
     """Valid orders per sliding window, without a key."""
-    return _sliding_counts(spark, base, "order_window_totals", [], size, slide, max_files, horizon, target)
+    return _sliding_counts(spark, base, "order_window_totals", [], size, slide, max_files, target)
 
 
 def order_batch_category_counts(spark: SparkSession, base: str, max_files: int | None = None,
-                                horizon: str | None = None, target: str | None = None) -> DataFrame:
+                                target: str | None = None) -> DataFrame:
     """Orders per category within each micro-batch, without carry-over: one row per
     (batch_id, category) of that batch alone."""
     target = target or run_dir(spark, "order_batch_category_counts")
-    stream = order_stream(spark, base, max_files, horizon).where("is_order")
 
-    def summarize(batch: DataFrame) -> DataFrame:
-        return batch.groupBy("category").agg(F.count(F.lit(1)).alias("cnts"))
+    def handle(parsed: DataFrame, batch_id: int) -> None:
+        write_batch(parsed.where("is_order").groupBy("category").agg(F.count(F.lit(1)).alias("cnts")),
+                    f"{target}/counts", batch_id)
 
-    run_until_done(stream.writeStream.foreachBatch(batch_deltas(f"{target}/counts", summarize)), f"{target}/checkpoint")
+    run_order_batches(spark, base, target, handle, max_files)
     return read_deltas(spark, f"{target}/counts", "category string, cnts long").select("batch_id", "category", "cnts")
 
 
 def order_batch_ranking(spark: SparkSession, base: str, max_files: int | None = None,
-                        horizon: str | None = None, target: str | None = None) -> DataFrame:
+                        target: str | None = None) -> DataFrame:
     """Per micro-batch, its categories ranked by order count (descending, ties by
     category). Batches without orders store nothing. Each batch stores its counts under
     its batch id; ranks come from a window partitioned by batch id."""
     target = target or run_dir(spark, "order_batch_ranking")
-    stream = order_stream(spark, base, max_files, horizon).where("is_order")
     out = f"{target}/counts"
 
-    def per_batch(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
+    def handle(parsed: DataFrame, batch_id: int) -> None:
+        orders = parsed.where("is_order")
+        if orders.isEmpty():
             return
-        batch.groupBy("category").agg(F.count(F.lit(1)).alias("cnts")).write.mode("overwrite").parquet(
-            f"{out}/batch_id={batch_id}")
+        write_batch(orders.groupBy("category").agg(F.count(F.lit(1)).alias("cnts")), out, batch_id)
 
-    run_until_done(stream.writeStream.foreachBatch(per_batch), f"{target}/checkpoint")
+    run_order_batches(spark, base, target, handle, max_files)
     if not path_exists(spark, out):
         return spark.createDataFrame([], "batch_id long, rank int, category string, cnts long")
     counts = read_deltas(spark, out, "category string, cnts long")

@@ -44,3 +44,18 @@ def test_device_streams_match_sql(spark, base, duck, tmp_path):
                      devices.IOT_MINUTE_AVERAGES_SQL)
     cells = spark.read.parquet(str(tmp_path / "iot" / "cells"))
     assert set(r.qualifier for r in cells.select("qualifier").distinct().collect()) == {"v", "t"}
+
+
+def test_device_streams_survive_restart(spark, base, duck, tmp_path):
+    from tests.streams import publish, split_table
+    work = str(tmp_path / "data")
+    files = split_table(spark, base, "device_messages", work, 3, extra_tables=["equipment_ops"])
+    publish(files[:1], work, "device_messages")
+    tw, iot = str(tmp_path / "tw"), str(tmp_path / "iot")
+    devices.equipment_tumbling_minutes(spark, work, max_files=1, target=tw)
+    devices.iot_minute_averages(spark, work, max_files=1, target=iot)
+    publish(files[1:], work, "device_messages")
+    assert_same_rows(devices.equipment_tumbling_minutes(spark, work, max_files=1, target=tw), duck,
+                     devices.EQUIPMENT_TUMBLING_MINUTES_SQL)
+    assert_same_rows(devices.iot_minute_averages(spark, work, max_files=1, target=iot), duck,
+                     devices.IOT_MINUTE_AVERAGES_SQL)

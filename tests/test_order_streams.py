@@ -22,11 +22,11 @@ def test_revenue_survives_restart_and_batching(spark, base, duck, tmp_path):
     publish(files[2:], work, "order_records")
     result = os_.order_revenue_by_category(spark, work, max_files=1, target=target)
     assert_same_rows(result, duck, os_.ORDER_REVENUE_BY_CATEGORY_SQL)
-    ledger = spark.read.parquet(f"{target}/ledger")
-    last = ledger.where(F.col("v") == ledger.agg(F.max("v")).first()[0])
+    last = os_.offset_ledger(spark, target)
     expected = {(r[1], r[2]): r[3] for r in duck.execute(
         'SELECT \'order_revenue\', topic, "partition", max("offset") + 1 FROM order_records GROUP BY 2, 3').fetchall()}
     assert {(r.topic, r.partition): r.until_offset for r in last.collect()} == expected
+    assert {r.group_id for r in last.collect()} == {'order_revenue'}
 
 
 def test_sliding_windows_survive_restart(spark, base, duck, tmp_path):
@@ -53,3 +53,14 @@ def test_batch_counts_and_ranking(spark, base, tmp_path):
         rows = ranked.where(F.col("batch_id") == b.batch_id).orderBy("rank").collect()
         assert [r.rank for r in rows] == list(range(1, len(rows) + 1))
         assert [r.cnts for r in rows] == sorted((r.cnts for r in rows), reverse=True)
+
+
+def test_offset_intervals_merge(spark):
+    from tessera.streaming.offsets import merge_intervals, offset_islands
+    recs = spark.createDataFrame([("t", 0, o) for o in [1, 2, 3, 7, 8, 10]] + [("t", 1, 5)],
+                                 "topic string, partition int, offset long")
+    islands = {(r.partition, r.lo, r.hi) for r in offset_islands(recs).collect()}
+    assert islands == {(0, 1, 3), (0, 7, 8), (0, 10, 10), (1, 5, 5)}
+    more = spark.createDataFrame([("t", 0, 4, 6), ("t", 0, 9, 9)], "topic string, partition int, lo long, hi long")
+    merged = merge_intervals(offset_islands(recs).unionByName(more))
+    assert {(r.partition, r.lo, r.hi) for r in merged.collect()} == {(0, 1, 10), (1, 5, 5)}
