@@ -13,7 +13,7 @@ from tessera.session import read_table, run_dir, table_path
 from tessera.sources.topics import DEVICE_FIELDS, distinct_records, good_readings, with_reading_fields
 from tessera.streaming.offsets import ConsumedOffsets, deduplicated_batches
 from tessera.streaming.sinks import latest_per_key, read_deltas, run_until_done, write_batch
-from tessera.streaming.sources import dedupe_records, table_stream
+from tessera.streaming.sources import table_stream
 
 # Good readings in DuckDB, shared by the reference queries below.
 READINGS_CTE = r"""
@@ -188,39 +188,72 @@ FROM g JOIN equipment_ops e ON g.equipment_id = e.equipment_id AND e.op = 'AVG'
 """
 
 
+def clean_readings_stream(spark: SparkSession, base: str, target: str, max_files: int | None = None) -> str:
+    """Streams the device topic once: redelivered records are dropped against the consumed
+    offset intervals, records that are not good go to ``target/quarantine`` with their raw
+    value, and good readings are appended to ``target/readings`` under their batch id (a
+    replayed batch replaces its own folder). Returns the readings folder."""
+    consumed = ConsumedOffsets(spark, f"{target}/offsets")
+    records = table_stream(spark, table_path(base, "device_messages"), max_files).select(
+        "topic", "partition", "offset", "value", "timestamp")
+
+    def handle(fresh: DataFrame, batch_id: int) -> None:
+        parsed = with_reading_fields(fresh)
+        write_batch(parsed.where(~F.col("good")).select("topic", "partition", "offset", "value", "timestamp"),
+                    f"{target}/quarantine", batch_id)
+        write_batch(parsed.where("good").select("topic", "partition", "offset", "v", "org_id", "dev_id",
+                                                "equipment_id", "t", "timestamp"), f"{target}/readings", batch_id)
+
+    run_until_done(records.writeStream.foreachBatch(deduplicated_batches(consumed, handle)),
+                   f"{target}/checkpoint_clean")
+    return f"{target}/readings"
+
+
+READING_SCHEMA = ("topic string, partition int, offset long, v double, org_id string, dev_id string, "
+                  "equipment_id string, t string, timestamp timestamp, batch_id long")
+
+
 def iot_minute_averages(spark: SparkSession, base: str, max_files: int | None = None,
-                        horizon: str | None = None, target: str | None = None) -> DataFrame:
+                        state_horizon: str | None = None, target: str | None = None) -> DataFrame:
     """Mean reading per (organisation, device, equipment, minute of broker time) for
-    equipment typed exactly ``AVG``, read as a stream. Bad records are quarantined; each
-    micro-batch writes the updated means as cells ``f:v`` and ``f:t`` under the row key
-    orgId+devId+equipmentId+yyyyMMddHHmm, with the batch id as the cell version."""
+    equipment typed exactly ``AVG``, read as a stream.
+
+    A cleaning stream removes redelivered records and quarantines bad ones; a second,
+    stateful stream over the clean readings keeps (sum, count) per minute key and, every
+    micro-batch, writes the updated means as cells ``f:v`` (mean) and ``f:t`` (minute) under
+    the row key orgId+devId+equipmentId+yyyyMMddHHmm, with the batch id as cell version and
+    folder (replay-safe). ``state_horizon`` (e.g. ``"1 hour"``) lets the aggregate forget
+    minutes that far behind the newest reading, bounding its state for time-ordered topics;
+    by default nothing is forgotten."""
     target = target or run_dir(spark, "iot_minute_averages")
-    recs = table_stream(spark, table_path(base, "device_messages"), max_files)
-    deduped = dedupe_records(recs, ["topic", "partition", "offset"], horizon)
-    parsed = with_reading_fields(deduped)
+    readings_dir = clean_readings_stream(spark, base, target, max_files)
+    reader = spark.readStream.schema(READING_SCHEMA).option("basePath", readings_dir)
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", max_files)
+    readings = reader.parquet(readings_dir)
+    if state_horizon:
+        readings = readings.withWatermark("timestamp", state_horizon)
     ops = read_table(spark, base, "equipment_ops").where(F.col("op") == "AVG")
-    enriched = with_equipment_op(spark, parsed.where("good"), ops).where(F.col("op").isNotNull())
+    enriched = with_equipment_op(spark, readings, ops).where(F.col("op").isNotNull())
     minute = F.date_format("timestamp", "yyyyMMddHHmm")
-    agg = (enriched.groupBy("org_id", "dev_id", "equipment_id", minute.alias("minute"))
-           .agg(F.sum("v").alias("s"), F.count(F.lit(1)).alias("n")))
+    keys = [F.col("org_id"), F.col("dev_id"), F.col("equipment_id"), minute.alias("minute")]
+    if state_horizon:
+        keys.append(F.window("timestamp", "1 minute").alias("_w"))
+    agg = enriched.groupBy(*keys).agg(F.sum("v").alias("s"), F.count(F.lit(1)).alias("n"))
     results = f"{target}/results"
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         rows = batch.select(F.concat("org_id", "dev_id", "equipment_id", "minute").alias("row_key"),
                             "org_id", "dev_id", "equipment_id", "minute", (F.col("s") / F.col("n")).alias("v"), "n")
-        rows.write.mode("overwrite").parquet(f"{results}/batch_id={batch_id}")
+        write_batch(rows, results, batch_id)
         stored = spark.read.parquet(f"{results}/batch_id={batch_id}")
-        cells = stored.select("row_key", F.lit("f").alias("family"),
-                              F.explode(F.array(
-                                  F.struct(F.lit("v").alias("q"), F.col("v").cast("string").alias("val")),
-                                  F.struct(F.lit("t").alias("q"), F.col("minute").alias("val")))).alias("c"))
-        (cells.select("row_key", "family", F.col("c.q").alias("qualifier"), F.lit(batch_id).cast("long").alias("version"),
-                      F.col("c.val").alias("value"))
-         .write.mode("overwrite").parquet(f"{target}/cells/batch_id={batch_id}"))
-
-    quarantine = (parsed.where(~F.col("good")).select("topic", "partition", "offset", "value", "timestamp")
-                  .writeStream.format("parquet").option("path", f"{target}/quarantine"))
-    run_until_done(quarantine, f"{target}/checkpoint_quarantine")
+        cells = stored.select("row_key", F.lit("f").alias("family"), F.explode(F.array(
+            F.struct(F.lit("v").alias("q"), F.col("v").cast("string").alias("val")),
+            F.struct(F.lit("t").alias("q"), F.col("minute").alias("val")))).alias("c"))
+        write_batch(cells.select("row_key", "family", F.col("c.q").alias("qualifier"),
+                                 F.lit(batch_id).cast("long").alias("version"), F.col("c.val").alias("value")),
+                    f"{target}/cells", batch_id)
+
     run_until_done(agg.writeStream.outputMode("update").foreachBatch(sink), f"{target}/checkpoint")
     return latest_per_key(spark, results, ["org_id", "dev_id", "equipment_id", "minute"],
                           "row_key string, org_id string, dev_id string, equipment_id string, minute string, "
