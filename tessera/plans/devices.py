@@ -227,10 +227,7 @@ def iot_minute_averages(spark: SparkSession, base: str, max_files: int | None =
     by default nothing is forgotten."""
     target = target or run_dir(spark, "iot_minute_averages")
     readings_dir = clean_readings_stream(spark, base, target, max_files)
-    reader = spark.readStream.schema(READING_SCHEMA).option("basePath", readings_dir)
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
-    readings = reader.parquet(readings_dir)
+    readings = spark.readStream.schema(READING_SCHEMA).option("basePath", readings_dir).parquet(readings_dir)
     if state_horizon:
         readings = readings.withWatermark("timestamp", state_horizon)
     ops = read_table(spark, base, "equipment_ops").where(F.col("op") == "AVG")
