@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators.broadcast import bounded_broadcast
+from tessera.operators.layout import total_order
 from tessera.session import read_table, run_dir, table_path
 from tessera.sources.topics import DEVICE_FIELDS, distinct_records, good_readings, with_reading_fields
 from tessera.streaming.offsets import ConsumedOffsets, deduplicated_batches
@@ -141,9 +142,8 @@ def readings_total_order(spark: SparkSession, base: str, n: int = 3, target: str
     partition; file i holds the i-th range. Returns the rows read back with their file."""
     order = ["v", "equipment_id", "partition", "offset"]
     g = readings(spark, base).select(*order)
-    ranged = g.repartitionByRange(n, *order).sortWithinPartitions(*order)
     target = target or run_dir(spark, "readings_total_order")
-    ranged.withColumn("file", F.spark_partition_id()).write.mode("overwrite").parquet(target)
+    total_order(g, order, n).write.mode("overwrite").parquet(target)
     return spark.read.parquet(target).select(F.col("file").cast("int"), *order)
 
 

@@ -26,12 +26,14 @@ MONEY = "decimal(38,2)"
 
 
 def run_order_batches(spark: SparkSession, base: str, target: str, handle: Callable[[DataFrame, int], None],
-                      max_files: int | None = None) -> ConsumedOffsets:
+                      max_files: int | None = None, records: DataFrame | None = None) -> ConsumedOffsets:
     """Streams the orders topic from its earliest record and calls ``handle(orders,
-    batch_id)`` with the batch's new records, parsed (``is_order`` and the order fields)."""
+    batch_id)`` with the batch's new records, parsed (``is_order`` and the order fields).
+    ``records`` replaces the table-backed stream, e.g. with ``streaming.sources.kafka_stream``."""
     consumed = ConsumedOffsets(spark, f"{target}/offsets")
-    records = table_stream(spark, table_path(base, "order_records"), max_files).select(
-        "topic", "partition", "offset", "value", "timestamp")
+    if records is None:
+        records = table_stream(spark, table_path(base, "order_records"), max_files)
+    records = records.select("topic", "partition", "offset", "value", "timestamp")
 
     def on_fresh(fresh: DataFrame, batch_id: int) -> None:
         handle(with_order_fields(fresh), batch_id)

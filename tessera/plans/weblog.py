@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from tessera.operators.layout import write_per_key
 from tessera.session import read_table, run_dir
 from tessera.sources.tables import read_back, write_partitioned
 
@@ -311,8 +312,7 @@ def teacher_counts_by_subject_folders(spark: SparkSession, base: str, target: st
     count descending then teacher. Returns the rows read back from the folders."""
     counts = teacher_counts(spark, base)
     target = target or run_dir(spark, "teacher_counts_by_subject_folders")
-    (counts.repartition("subject").sortWithinPartitions("subject", F.desc("cnts"), "teacher")
-     .write.mode("overwrite").partitionBy("subject").parquet(target))
+    write_per_key(counts, "subject", [F.desc("cnts"), F.asc("teacher")], target)
     return read_back(spark, target, "teacher string, cnts bigint, subject string").select("subject", "teacher", "cnts")
 
 

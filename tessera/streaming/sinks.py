@@ -89,3 +89,15 @@ class VersionedTotals:
         versions = self.spark.read.schema(f"{self.schema}, v long").option("basePath", self.target).parquet(self.target)
         last = versions.agg(F.max("v")).first()[0]
         return versions.where(F.col("v") == last).drop("v")
+
+
+def topic_sink(stream: DataFrame, topic: str, checkpoint: str, servers: str | None = None, path: str | None = None):
+    """Starts a stream writing (key, value) records to ``topic``: Kafka when ``servers`` is
+    given, else a Parquet folder at ``path`` with the same columns (exactly once through the
+    file sink's log). Returns the started query."""
+    records = stream.select("key", "value")
+    if servers:
+        w = (records.writeStream.format("kafka").option("kafka.bootstrap.servers", servers).option("topic", topic))
+    else:
+        w = records.withColumn("topic", F.lit(topic)).writeStream.format("parquet").option("path", path)
+    return w.option("checkpointLocation", checkpoint).start()

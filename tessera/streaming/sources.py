@@ -45,3 +45,27 @@ def dedupe_records(stream: DataFrame, keys: list[str], horizon: str | None = Non
     if horizon is None:
         return stream.dropDuplicates(keys)
     return stream.withWatermark(time_col, horizon).dropDuplicatesWithinWatermark(keys)
+
+
+def kafka_stream(spark: SparkSession, servers: str, topics: str, starting_offsets: str = "earliest",
+                 max_offsets_per_trigger: int | None = None) -> DataFrame:
+    """Records of Kafka ``topics`` (comma-separated) with the columns every topic job
+    expects. ``starting_offsets`` is ``earliest``, ``latest`` or the JSON of per-partition
+    offsets (see ``plans.orders.starting_offsets_json``). Needs the Kafka connector jar."""
+    reader = (spark.readStream.format("kafka").option("kafka.bootstrap.servers", servers)
+              .option("subscribe", topics).option("startingOffsets", starting_offsets))
+    if max_offsets_per_trigger:
+        reader = reader.option("maxOffsetsPerTrigger", max_offsets_per_trigger)
+    return reader.load().select("topic", "partition", "offset", "key", "value", "timestamp")
+
+
+def text_stream(spark: SparkSession, path: str | None = None, host: str | None = None, port: int | None = None,
+                max_files_per_trigger: int | None = None) -> DataFrame:
+    """Unbounded text lines (``value``): from a socket when ``host`` is given, otherwise
+    from files appearing under ``path``."""
+    if host:
+        return spark.readStream.format("socket").option("host", host).option("port", port).load()
+    reader = spark.readStream.format("text").option("lineSep", "\n")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.load(path)
