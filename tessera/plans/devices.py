@@ -16,7 +16,7 @@ from tessera.streaming.offsets import ConsumedOffsets, deduplicated_batches
 from tessera.streaming.sinks import latest_per_key, read_deltas, run_until_done, write_batch
 from tessera.streaming.sources import table_stream
 
-# Good readings in DuckDB, shared by the reference queries below.
+# Good readings in DuckDB, shared by the DuckDB statements below that check these jobs.
 READINGS_CTE = r"""
 WITH r AS (SELECT DISTINCT ON (topic, "partition", "offset") topic, "partition", "offset",
                   decode(value) AS s, "timestamp" AS ts FROM device_messages),

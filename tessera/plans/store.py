@@ -10,7 +10,7 @@ from pyspark.sql.window import Window
 from tessera.operators import cells as C
 from tessera.session import read_table
 
-# Current cells in DuckDB, shared by the reference queries below.
+# Current cells in DuckDB, shared by the DuckDB statements below that check these jobs.
 CURRENT_CTE = """
 WITH d AS (SELECT DISTINCT row_key, family, qualifier, version, value FROM wide_cells),
 cur AS (SELECT row_key, family, qualifier, max(version) AS version, arg_max(value, version) AS value
@@ -315,7 +315,7 @@ SELECT cur.* FROM cur JOIN r ON cur.row_key = r.row_key AND cur.version = r.vers
 
 def cells_dependent_filter(spark: SparkSession, base: str, column: str = "f1:id", op: str = ">=", value: int = 0,
                            drop: bool = False) -> DataFrame:
-    """Current cells written together with a passing reference cell: in each row whose
+    """Current cells written together with a passing anchor cell: in each row whose
     current ``column`` passes, the current cells sharing its version."""
     cur = current(spark, base)
     refs = cur.where((C.column_name() == column) & F.coalesce(_column_test(column, op, value), F.lit(False))).select(

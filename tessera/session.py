@@ -68,5 +68,13 @@ def table_path(base: str, name: str) -> str:
     return f"{base.rstrip('/')}/{name}.parquet"
 
 
+def ensure_utc(spark: SparkSession) -> None:
+    """Days, minutes and parsed times are defined in UTC; the session time zone decides how
+    Spark formats and parses them, so jobs pin it."""
+    if spark.conf.get("spark.sql.session.timeZone") != "UTC":
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
 def read_table(spark: SparkSession, base: str, name: str):
+    ensure_utc(spark)
     return spark.read.parquet(table_path(base, name))

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tessera.session import ensure_utc
+
 
 def _is_file(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
@@ -23,6 +25,7 @@ def table_stream(spark: SparkSession, path: str, max_files_per_trigger: int | No
     """A stream of the rows of the table at ``path``: every file already there and every
     file that appears later. A table that is a single file is watched through its folder
     with a file-name filter."""
+    ensure_utc(spark)
     schema = spark.read.format(fmt).load(path).schema
     reader = spark.readStream.schema(schema).format(fmt)
     if max_files_per_trigger:
