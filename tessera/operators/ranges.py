@@ -57,10 +57,24 @@ def ip_labels(spark: SparkSession, ips: DataFrame, rules: DataFrame, label: str
 
 
 def with_ip_label(spark: SparkSession, facts: DataFrame, rules: DataFrame, ip_col: str = "ip",
-                  label: str = "province", default: str | None = UNKNOWN_PROVINCE) -> DataFrame:
-    """Adds ``label`` to every fact row. The range join runs once per distinct ip, and the
-    result is joined back on the ip text: an equi-join that adaptive execution can broadcast
-    or split when one address is hot."""
+                  label: str = "province", default: str | None = UNKNOWN_PROVINCE,
+                  broadcast_max_rows: int = 2_000_000) -> DataFrame:
+    """Adds ``label`` (``default`` when malformed or unmatched) to every fact row.
+
+    When the exploded rules fit the broadcast bound, every fact row probes the broadcast
+    buckets directly: a map-side join with no shuffle of the facts. Otherwise the range join
+    runs once per distinct ip (shuffling only distinct ips by bucket) and the labels are
+    joined back on the ip text, an equi-join that adaptive execution can split when one
+    address is hot."""
+    r = rules.select(F.col("ip_lo").alias("_lo"), F.col("ip_hi").alias("_hi"), F.col(label).alias("_label"))
+    exploded = explode_ranges(r, "_lo", "_hi")
+    if exploded.limit(broadcast_max_rows + 1).count() <= broadcast_max_rows:
+        pts = facts.withColumn("_ipn", ip_number(F.col(ip_col))).withColumn("_pbucket", F.shiftright("_ipn", 16))
+        b = F.broadcast(exploded)
+        cond = (pts["_pbucket"] == b["_bucket"]) & (pts["_ipn"] >= b["_lo"]) & (pts["_ipn"] <= b["_hi"])
+        joined = pts.join(b, cond, "left")
+        out = joined.withColumn(label, F.coalesce(F.col("_label"), F.lit(default)))
+        return out.drop("_ipn", "_pbucket", "_bucket", "_lo", "_hi", "_label")
     distinct_ips = facts.select(F.col(ip_col).alias("_ip")).where(F.col("_ip").isNotNull()).distinct()
     mapping = ip_labels(spark, distinct_ips, rules, label, default, ip_col="_ip")
     out = facts.join(mapping, facts[ip_col] == mapping["_ip"], "left").drop("_ip")

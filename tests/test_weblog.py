@@ -125,3 +125,12 @@ def test_province_queries_match_sql(spark, base, duck):
     assert_same_rows(geo.visits_by_province(spark, base), duck, geo.VISITS_BY_PROVINCE_SQL)
     assert_same_rows(geo.daily_visitors_by_province(spark, base), duck, geo.DAILY_VISITORS_BY_PROVINCE_SQL)
     assert_same_rows(geo.new_users_by_province(spark, base), duck, geo.NEW_USERS_BY_PROVINCE_SQL)
+
+
+def test_ip_label_paths_agree(spark, base):
+    from tessera.operators.ranges import with_ip_label
+    log = spark.read.parquet(f"{base}/access_log.parquet").select("ip", "uid")
+    rules = spark.read.parquet(f"{base}/ip_rules.parquet")
+    broadcast_path = with_ip_label(spark, log, rules)
+    shuffle_path = with_ip_label(spark, log, rules, broadcast_max_rows=0)
+    assert rows_of_spark(broadcast_path) == rows_of_spark(shuffle_path)
