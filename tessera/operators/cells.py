@@ -69,13 +69,24 @@ def pivot_current(current: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def rows_passing(current: DataFrame, column: str, test: Column, keep_missing: bool = True) -> DataFrame:
     """Current cells of rows whose ``column`` passes ``test`` (a Column over ``value``);
-    rows without the column pass when ``keep_missing``."""
-    tested = current.where(column_name() == column)
-    failing = tested.where(~F.coalesce(test, F.lit(False))).select("row_key")
+    rows without the column pass when ``keep_missing``. The row-level outcome is a window
+    over the row's own cells (a row holds a handful of columns), so the current cells are
+    computed once and not joined with themselves."""
+    row = Window.partitionBy("row_key")
+    is_col = column_name() == column
+    fails = F.max(F.when(is_col & ~F.coalesce(test, F.lit(False)), 1).otherwise(0)).over(row)
     if keep_missing:
-        return current.join(failing, "row_key", "left_anti")
-    passing = tested.where(F.coalesce(test, F.lit(False))).select("row_key")
-    return current.join(passing, "row_key", "left_semi")
+        return current.withColumn("_fails", fails).where(F.col("_fails") == 0).drop("_fails")
+    passes = F.max(F.when(is_col & F.coalesce(test, F.lit(False)), 1).otherwise(0)).over(row)
+    return current.withColumn("_passes", passes).where(F.col("_passes") == 1).drop("_passes")
+
+
+def rows_with_anchor(current: DataFrame, column: str, test: Column) -> DataFrame:
+    """Current cells sharing the version of their row's ``column`` cell when that cell
+    passes ``test``; rows without a passing anchor give nothing."""
+    anchor = F.max(F.when((column_name() == column) & F.coalesce(test, F.lit(False)), F.col("version"))).over(
+        Window.partitionBy("row_key"))
+    return current.withColumn("_anchor", anchor).where(F.col("version") == F.col("_anchor")).drop("_anchor")
 
 
 def apply_puts(store: DataFrame, puts: DataFrame, max_versions: dict[str, int], default_max: int = 3) -> DataFrame:
@@ -176,10 +187,13 @@ class AnyOf:
 
 
 def rows_matching(current: DataFrame, predicate) -> DataFrame:
-    """Current cells of rows for which ``predicate`` (Leaf/AllOf/AnyOf) holds. Only the
-    tested columns are pivoted; a row holding none of them passes, as every leaf does."""
-    cols = predicate.columns()
-    tested = current.where(column_name().isin(cols))
-    pivoted = pivot_current(tested, cols)
-    failing = pivoted.where(~predicate.test(pivoted)).select("row_key")
-    return current.join(failing, "row_key", "left_anti")
+    """Current cells of rows for which ``predicate`` (Leaf/AllOf/AnyOf) holds. The tested
+    columns are spread over the row's cells with a window per row key; a row holding none
+    of them passes, as every leaf does."""
+    row = Window.partitionBy("row_key")
+    name = column_name()
+    spread = current
+    for c in predicate.columns():
+        spread = spread.withColumn(c, F.max(F.when(name == c, F.col("value"))).over(row))
+    kept = spread.where(predicate.test(spread))
+    return kept.select(*current.columns)

@@ -317,10 +317,7 @@ def cells_dependent_filter(spark: SparkSession, base: str, column: str = "f1:id"
                            drop: bool = False) -> DataFrame:
     """Current cells written together with a passing anchor cell: in each row whose
     current ``column`` passes, the current cells sharing its version."""
-    cur = current(spark, base)
-    refs = cur.where((C.column_name() == column) & F.coalesce(_column_test(column, op, value), F.lit(False))).select(
-        "row_key", "version")
-    out = cur.join(refs, ["row_key", "version"], "left_semi").select(*C.COLUMNS)
+    out = C.rows_with_anchor(current(spark, base), column, _column_test(column, op, value))
     return out.where(C.column_name() != column) if drop else out
 
 
