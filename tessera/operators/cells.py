@@ -102,11 +102,15 @@ def apply_puts(store: DataFrame, puts: DataFrame, max_versions: dict[str, int],
 
 
 def apply_deletes(store: DataFrame, targets: DataFrame) -> DataFrame:
-    """Removes the newest version of every targeted cell, so an older one shows again."""
+    """Removes the newest version of every targeted cell, so an older one shows again. The
+    newest version comes from a window over the cell's own versions, so the store is read
+    once; targets are the distinct cells of the delete batch."""
     cells = distinct_cells(store)
-    newest = cells.groupBy(*CELL).agg(F.max("version").alias("version"))
-    doomed = newest.join(targets.select(*CELL).distinct(), CELL, "left_semi")
-    return cells.join(doomed, VERSIONED, "left_anti")
+    hit = targets.select(*CELL).distinct().withColumn("_targeted", F.lit(True))
+    newest = F.max("version").over(Window.partitionBy(*CELL))
+    flagged = cells.join(hit, CELL, "left").withColumn("_newest", newest)
+    doomed = F.coalesce(F.col("_targeted"), F.lit(False)) & (F.col("version") == F.col("_newest"))
+    return flagged.where(~doomed).select(*COLUMNS)
 
 
 def apply_increments(store: DataFrame, increments: DataFrame) -> DataFrame:
