@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.operators.broadcast import bounded_broadcast
+from tessera.operators.broadcast import bounded_broadcast, join_with_strategy
 from tessera.session import read_table
 
 ORDERS_WITH_CUSTOMER_SQL = """
@@ -25,15 +25,16 @@ def last_row_per_key(df: DataFrame, key: str, cols: list[str]) -> DataFrame:
     return latest.select(key, *[F.col(f"_r.{c}").alias(c) for c in cols])
 
 
-def orders_with_customer(spark: SparkSession, base: str) -> DataFrame:
+def orders_with_customer(spark: SparkSession, base: str, strategy: str = "auto") -> DataFrame:
     """Every order with its customer's name, nation and segment (nulls when the customer
     is unknown; the last stored row wins for a repeated customer key). Left join on the
-    customer key: adaptive execution broadcasts the customer side when it is small and
-    shuffles both sides otherwise."""
+    customer key; by default adaptive execution broadcasts the customer side when it is
+    small and shuffles both sides otherwise (``strategy`` may force ``broadcast`` behind a
+    size check, or ``merge``)."""
     customers = last_row_per_key(read_table(spark, base, "customer"), "c_custkey",
                                  ["c_name", "c_nationkey", "c_mktsegment"])
     orders = read_table(spark, base, "orders").select("o_orderkey", "o_custkey", "o_totalprice")
-    joined = orders.join(customers, orders["o_custkey"] == customers["c_custkey"], "left")
+    joined = join_with_strategy(orders, customers, orders["o_custkey"] == customers["c_custkey"], "left", strategy)
     return joined.select("o_orderkey", "o_custkey", "o_totalprice", "c_name", "c_nationkey", "c_mktsegment")
 
 

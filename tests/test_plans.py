@@ -49,3 +49,13 @@ def test_month_lookup_reads_a_key_range(spark, base, tmp_path):
     prefix = calls.month_key_prefix(spark, "19900000001", "202603")
     plan = plan_of(keyed.where(F.col("row_key").startswith(prefix)))
     assert f"StringStartsWith(row_key,{prefix})" in plan
+
+
+def test_join_strategies(spark, base):
+    from tessera.plans import relational
+    from tests.compare import rows_of_spark
+    merge = relational.orders_with_customer(spark, base, strategy="merge")
+    assert "SortMergeJoin" in plan_of(merge)
+    bcast = relational.orders_with_customer(spark, base, strategy="broadcast")
+    assert "BroadcastHashJoin" in plan_of(bcast)
+    assert rows_of_spark(merge) == rows_of_spark(bcast)
