@@ -121,12 +121,15 @@ def fold_profiles(usage: DataFrame, apps: DataFrame) -> DataFrame:
     """Per mdn, folds its known apps in app_id order into a sex vector and an age vector:
     the first app gives w/sum(w) (zeros if the sum is 0); each later app gives
     (p + t*w) / (sum(p) + t*sum(w)), p unchanged when that is 0, t being the app's total
-    duration. Unrounded. The list folded per mdn is bounded by the catalog size."""
-    weights = bounded_broadcast(apps.select("app_id", *SEX, *AGES))
-    known = usage.join(weights, "app_id")
-    listed = known.groupBy("mdn").agg(
-        F.max("day").alias("day"),
-        F.sort_array(F.collect_list(F.struct("app_id", F.col("duration").alias("t"), *SEX, *AGES))).alias("apps"))
+    duration. ``day`` is the latest day over all of the mdn's usage, unknown apps included;
+    mdns without a known app give no row. Unrounded. The list folded per mdn is bounded by
+    the catalog size."""
+    weights = bounded_broadcast(apps.select("app_id", F.lit(True).alias("_known"), *SEX, *AGES))
+    tagged = usage.join(weights, "app_id", "left")
+    app = F.when(F.col("_known"), F.struct("app_id", F.col("duration").alias("t"), *SEX, *AGES))
+    listed = (tagged.groupBy("mdn")
+              .agg(F.max("day").alias("day"), F.sort_array(F.collect_list(app)).alias("apps"))
+              .where(F.size("apps") > 0))
     zero = F.struct(F.lit(0).alias("k"), *[F.lit(0.0).alias(n) for n in SEX + AGES])
 
     def merge(acc, x):

@@ -49,8 +49,9 @@ def test_profile_fold_example(spark):
 def test_profiles_equal_brute_force(spark, base):
     summary = usage.app_usage(spark, base).collect()
     apps = {r.app_id: r for r in spark.read.parquet(f"{base}/app_catalog.parquet").collect()}
-    per = {}
+    per, last_day = {}, {}
     for r in summary:
+        last_day[r.mdn] = max(last_day.get(r.mdn, r.day), r.day)
         if r.app_id in apps:
             per.setdefault(r.mdn, []).append(r)
     got = {r.mdn: r for r in usage.user_profiles(spark, base).collect()}
@@ -63,9 +64,10 @@ def test_profiles_equal_brute_force(spark, base):
         sex = _fold([(r.duration, w(r, usage.SEX)) for r in rows])
         age = _fold([(r.duration, w(r, usage.AGES)) for r in rows])
         g = got[mdn]
-        assert g.day == max(r.day for r in rows)
+        assert g.day == last_day[mdn]
         for name, v in zip(usage.SEX + usage.AGES, sex + age):
-            assert abs(getattr(g, name) - _half_up(v)) < 1e-9 or abs(getattr(g, name) - round(v, 3)) <= 0.0010001
+            at_half = abs(abs(v * 1000 - int(v * 1000)) - 0.5) < 1e-6
+            assert abs(getattr(g, name) - _half_up(v)) < 1e-9 or (at_half and abs(getattr(g, name) - v) <= 0.0005001)
 
 
 def test_profile_export_lines(spark, base, tmp_path):
