@@ -78,3 +78,11 @@ def ensure_utc(spark: SparkSession) -> None:
 def read_table(spark: SparkSession, base: str, name: str):
     ensure_utc(spark)
     return spark.read.parquet(table_path(base, name))
+
+
+def spread(df):
+    """``df`` over at least the default parallelism, for CPU-heavy per-row work (such as
+    tokenizing long texts) on inputs whose file splits give fewer partitions than cores.
+    Large tables already have many splits and are returned unchanged."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
