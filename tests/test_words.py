@@ -13,7 +13,7 @@ def test_tokenizer_example(spark):
     assert got == [["a", "", "b"], ["", "a"], [], [""]]
 
 
-@pytest.mark.parametrize("job,sql", [("word_count", "WORD_COUNT_SQL"), ("word_count_filtered", "WORD_COUNT_FILTERED_SQL"),
+@pytest.mark.parametrize("job,sql", [("word_count", "WORD_COUNT_SQL"), ("word_count_salted", "WORD_COUNT_SQL"), ("word_count_filtered", "WORD_COUNT_FILTERED_SQL"),
                                      ("word_codes", "WORD_CODES_SQL"), ("tokenize_documents", "TOKENIZE_DOCUMENTS_SQL"),
                                      ("word_count_with_metrics", "WORD_COUNT_WITH_METRICS_SQL")])
 def test_word_job_matches_sql(spark, base, duck, job, sql):
