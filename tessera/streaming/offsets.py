@@ -15,10 +15,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from tessera.operators.broadcast import bounded_broadcast
+from tessera.operators.ranges import explode_ranges
 from tessera.streaming.sources import path_exists
 
 PART = ["topic", "partition"]
 SCHEMA = "topic string, partition int, lo long, hi long"
+# Offsets are matched against intervals within buckets of 2^BUCKET_BITS offsets, so a
+# record meets only the intervals of its own bucket however fragmented they are.
+BUCKET_BITS = 16
 
 
 def merge_intervals(intervals: DataFrame) -> DataFrame:
@@ -31,12 +35,17 @@ def merge_intervals(intervals: DataFrame) -> DataFrame:
     return grouped.groupBy(*PART, "_g").agg(F.min("lo").alias("lo"), F.max("hi").alias("hi")).drop("_g")
 
 
-def offset_islands(records: DataFrame) -> DataFrame:
+def offset_islands(records: DataFrame, block_bits: int = 16) -> DataFrame:
     """Runs of consecutive offsets per (topic, partition) of distinct records, as
-    intervals (offset minus its rank is constant along a run)."""
-    w = Window.partitionBy(*PART).orderBy("offset")
-    ranked = records.select(*PART, "offset").withColumn("_island", F.col("offset") - F.row_number().over(w))
-    return ranked.groupBy(*PART, "_island").agg(F.min("offset").alias("lo"), F.max("offset").alias("hi")).drop("_island")
+    intervals (offset minus its rank is constant along a run). Runs are found within blocks
+    of 2^block_bits offsets, so a partition holding most of a batch is numbered by many
+    tasks; runs cut at a block edge are joined again by ``merge_intervals``."""
+    block = F.shiftright(F.col("offset"), block_bits)
+    w = Window.partitionBy(*PART, "_block").orderBy("offset")
+    ranked = (records.select(*PART, "offset").withColumn("_block", block)
+              .withColumn("_island", F.col("offset") - F.row_number().over(w)))
+    runs = ranked.groupBy(*PART, "_block", "_island").agg(F.min("offset").alias("lo"), F.max("offset").alias("hi"))
+    return merge_intervals(runs.drop("_block", "_island"))
 
 
 class ConsumedOffsets:
@@ -59,10 +68,19 @@ class ConsumedOffsets:
         seen = self.before(batch_id)
         if seen is None:
             return distinct
-        s = bounded_broadcast(seen.select(F.col("topic").alias("_t"), F.col("partition").alias("_p"), "lo", "hi"))
-        cond = ((distinct["topic"] == s["_t"]) & (distinct["partition"] == s["_p"])
-                & (distinct["offset"] >= s["lo"]) & (distinct["offset"] <= s["hi"]))
-        return distinct.join(s, cond, "left_anti")
+        # Only the parts of the stored intervals inside this batch's offset span per
+        # partition matter; clipping keeps the exploded buckets proportional to the batch.
+        span = distinct.groupBy(*PART).agg(F.min("offset").alias("_bmin"), F.max("offset").alias("_bmax"))
+        clipped = (seen.join(span, PART)
+                   .select(F.col("topic").alias("_t"), F.col("partition").alias("_p"),
+                           F.greatest("lo", "_bmin").alias("lo"), F.least("hi", "_bmax").alias("hi"))
+                   .where(F.col("lo") <= F.col("hi")))
+        spans = explode_ranges(clipped, "lo", "hi", BUCKET_BITS)
+        s = bounded_broadcast(spans)
+        probe = distinct.withColumn("_ob", F.shiftright(F.col("offset"), BUCKET_BITS))
+        cond = ((probe["topic"] == s["_t"]) & (probe["partition"] == s["_p"]) & (probe["_ob"] == s["_bucket"])
+                & (probe["offset"] >= s["lo"]) & (probe["offset"] <= s["hi"]))
+        return probe.join(s, cond, "left_anti").drop("_ob")
 
     def commit(self, fresh: DataFrame, batch_id: int) -> None:
         """Stores the intervals after this batch: earlier ones plus the batch's offsets."""
