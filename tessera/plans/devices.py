@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tessera.operators.broadcast import bounded_broadcast
 from tessera.operators.layout import total_order
 from tessera.session import read_table, run_dir, table_path
-from tessera.sources.topics import DEVICE_FIELDS, distinct_records, good_readings, with_reading_fields
+from tessera.sources.topics import distinct_records, good_readings, with_reading_fields
 from tessera.streaming.offsets import ConsumedOffsets, deduplicated_batches
 from tessera.streaming.sinks import latest_per_key, read_deltas, run_until_done, write_batch
 from tessera.streaming.sources import table_stream

@@ -2,7 +2,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators.layout import secondary_sort, total_order
 from tessera.sources.delimited import parse_delimited, read_delimited, write_delimited
-from tessera.streaming.sinks import run_until_done, topic_sink
+from tessera.streaming.sinks import topic_sink
 from tessera.streaming.sources import text_stream
 from tests.compare import rows_of_spark
 

@@ -1,4 +1,3 @@
-from pyspark.sql import functions as F
 
 from tessera.streaming.offsets import ConsumedOffsets
 from tessera.streaming.sinks import VersionedTotals, keyed_upserts, latest_per_key
