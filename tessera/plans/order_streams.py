@@ -201,3 +201,22 @@ def order_batch_ranking(spark: SparkSession, base: str, max_files: int | None =
     counts = read_deltas(spark, out, "category string, cnts long")
     w = Window.partitionBy("batch_id").orderBy(F.desc("cnts"), F.asc("category"))
     return counts.select("batch_id", F.row_number().over(w).cast("int").alias("rank"), "category", "cnts")
+
+
+def order_topic_stream_publish(spark: SparkSession, base: str, topic: str = "orders_clean",
+                               max_files: int | None = None, target: str | None = None) -> DataFrame:
+    """Republishes valid orders from the orders stream to a clean topic, keyed by buyer
+    (UTF-8) with the original value bytes. Each micro-batch's records go to the topic
+    folder under its batch id (a replay replaces them) before its offsets are recorded, so
+    every order is published exactly once across restarts. Returns the published records."""
+    target = target or run_dir(spark, "order_topic_stream_publish")
+    out = f"{target}/topic"
+
+    def handle(parsed: DataFrame, batch_id: int) -> None:
+        records = parsed.where("is_order").select(F.encode("buyer", "UTF-8").alias("key"), "value",
+                                                  F.lit(topic).alias("topic"))
+        write_batch(records, out, batch_id)
+
+    run_order_batches(spark, base, target, handle, max_files)
+    return read_deltas(spark, out, "key binary, value binary, topic string").where(F.col("topic") == topic).select(
+        "key", "value")

@@ -64,3 +64,17 @@ def test_offset_intervals_merge(spark):
     more = spark.createDataFrame([("t", 0, 4, 6), ("t", 0, 9, 9)], "topic string, partition int, lo long, hi long")
     merged = merge_intervals(offset_islands(recs).unionByName(more))
     assert {(r.partition, r.lo, r.hi) for r in merged.collect()} == {(0, 1, 10), (1, 5, 5)}
+
+
+def test_stream_publish_exactly_once(spark, base, duck, tmp_path):
+    from tessera.plans import orders
+    work = str(tmp_path / "data")
+    files = split_table(spark, base, "order_records", work, 3)
+    target = str(tmp_path / "run")
+    publish(files[:1], work, "order_records")
+    os_.order_topic_stream_publish(spark, work, max_files=1, target=target)
+    publish(files[1:], work, "order_records")
+    assert_same_rows(os_.order_topic_stream_publish(spark, work, max_files=1, target=target), duck,
+                     orders.ORDER_TOPIC_PUBLISH_SQL)
+    assert_same_rows(orders.order_topic_publish(spark, base, target=str(tmp_path / "batch")), duck,
+                     orders.ORDER_TOPIC_PUBLISH_SQL)
