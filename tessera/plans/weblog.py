@@ -342,3 +342,21 @@ def load_access_log_days(spark: SparkSession, day_files: str, target: str, table
         F.regexp_extract("partition", r"^day=(.*)$", 1).alias("day"))
     counts = spark.table(table).groupBy("day").agg(F.count(F.lit(1)).alias("rows"))
     return listed.join(counts, "day", "left").select("day", F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"))
+
+
+def clean_log_lines(lines: DataFrame, day_col: str = "day") -> DataFrame:
+    """Raw comma-separated log lines (``value``) with their file's ``day``: keeps lines of
+    exactly four fields ip, uid, access_time, url whose access_time has two space-separated
+    parts, the first equal to the day, and whose ip is not empty."""
+    f = F.split(F.col("value"), ",", -1)
+    t = F.split(F.get(f, 2), " ", -1)
+    kept = lines.where((F.size(f) == 4) & (F.size(t) == 2) & (F.get(t, 0) == F.col(day_col)) & (F.get(f, 0) != ""))
+    return kept.select(F.get(f, 0).alias("ip"), F.get(f, 1).alias("uid"), F.get(f, 2).alias("access_time"),
+                       F.get(f, 3).alias("url"), F.col(day_col).alias("day"))
+
+
+def read_log_day_files(spark: SparkSession, path: str,
+                       day_pattern: str = r"([0-9]{4}-[0-9]{2}-[0-9]{2})") -> DataFrame:
+    """Lines of the log files under ``path`` with the day named in each file's name."""
+    return (spark.read.option("lineSep", "\n").text(path)
+            .withColumn("day", F.regexp_extract(F.col("_metadata.file_name"), day_pattern, 1)))

@@ -77,3 +77,13 @@ def test_puts_keep_family_limits(spark):
                                   ("r", "f1", "id", 2, "new"), ("n", "f2", "name", 1, "x")], schema)
     out = {(r.family, r.version): r.value for r in C.apply_puts(store, puts, {"f1": 3, "f2": 3, "f3": 1}).collect()}
     assert out == {("f3", 5): "b", ("f1", 3): "3", ("f1", 2): "new", ("f1", 1): "1", ("f2", 1): "x"}
+
+
+def test_raw_log_lines(spark):
+    from tessera.plans import weblog
+    # Made-up raw log lines: good, five fields, T separator, other day, empty ip, date only.
+    lines = spark.createDataFrame([("1.1.1.1,u,2026-03-01 10:00:00,http://a.b/c",), ("1.1.1.1,u,2026-03-01 10:00:00,x,y",),
+                                   ("1.1.1.1,u,2026-03-01T10:00:00,x",), ("1.1.1.1,u,2026-03-02 10:00:00,x",),
+                                   (",u,2026-03-01 10:00:00,x",), ("1.1.1.1,u,2026-03-01,x",)], "value string")
+    got = weblog.clean_log_lines(lines.withColumn("day", F.lit("2026-03-01"))).collect()
+    assert [(r.ip, r.url) for r in got] == [("1.1.1.1", "http://a.b/c")]
