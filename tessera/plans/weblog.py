@@ -105,7 +105,8 @@ def hits_per_ip_skewed(spark: SparkSession, base: str, salts: int = 32) -> DataF
 def access_log_cleaning(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
     """Keeps rows with a non-empty ip, a uid and url, and an access_time written exactly
     ``yyyy-MM-dd HH:mm:ss`` that is a real time on the row's own partition day. Other rows
-    go to a quarantine table with the reason; kept rows are written partitioned by day."""
+    go to a quarantine table with the reason; kept rows are written partitioned by day.
+    Both come from one scan and one write."""
     log = access_log(spark, base)
     parsed = F.try_to_timestamp(F.col("access_time"), F.lit("yyyy-MM-dd HH:mm:ss"))
     well_formed = F.coalesce(F.col("access_time").rlike(ACCESS_TIME_PATTERN), F.lit(False))
@@ -114,14 +115,20 @@ def access_log_cleaning(spark: SparkSession, base: str, target: str | None = Non
               .when(F.col("url").isNull(), "missing url")
               .when(~well_formed | parsed.isNull(), "bad access_time")
               .when(F.substring("access_time", 1, 10) != F.col("day"), "access_time not on partition day"))
-    classified = log.withColumn("reason", reason)
+    status = F.when(reason.isNull(), "kept").otherwise("rejected")
+    classified = log.withColumn("reason", reason).withColumn("status", status)
     target = target or run_dir(spark, "access_log_cleaning")
-    (classified.where(F.col("reason").isNotNull())
-     .write.mode("overwrite").parquet(f"{target}/quarantine"))
-    kept = classified.where(F.col("reason").isNull()).drop("reason")
-    write_partitioned(kept, f"{target}/clean", ["day"])
-    return read_back(spark, f"{target}/clean",
-                     "ip string, uid string, access_time string, url string, day string")
+    # One pass writes both outcomes: status=kept is the clean table partitioned by day,
+    # status=rejected the quarantine with its reasons.
+    write_partitioned(classified, target, ["status", "day"])
+    return read_back(spark, f"{target}/status=kept",
+                     "ip string, uid string, access_time string, url string, reason string, day string").drop("reason")
+
+
+def quarantined_rows(spark: SparkSession, target: str) -> DataFrame:
+    """The rejected rows written by ``access_log_cleaning`` into ``target``."""
+    return read_back(spark, f"{target}/status=rejected",
+                     "ip string, uid string, access_time string, url string, reason string, day string")
 
 
 # ---------------------------------------------------------------- active and new users

@@ -54,7 +54,7 @@ def test_access_time_validation(spark, tmp_path):
         str(base / "access_log.parquet"))
     kept = weblog.access_log_cleaning(spark, str(base), target=str(tmp_path / "out")).collect()
     assert [r.access_time for r in kept] == ["2026-03-01 10:00:00"]
-    reasons = sorted(r.reason for r in spark.read.parquet(str(tmp_path / "out" / "quarantine")).collect())
+    reasons = sorted(r.reason for r in weblog.quarantined_rows(spark, str(tmp_path / "out")).collect())
     assert reasons == sorted(["access_time not on partition day", "bad access_time", "bad access_time",
                               "bad access_time", "missing ip"])
 

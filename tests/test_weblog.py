@@ -84,7 +84,7 @@ def test_teacher_folders_hold_only_their_subject(spark, base, tmp_path):
 def test_access_log_cleaning_partitions_input(spark, base, tmp_path):
     target = str(tmp_path / "clean")
     kept = weblog.access_log_cleaning(spark, base, target=target)
-    rejected = spark.read.parquet(f"{target}/quarantine")
+    rejected = weblog.quarantined_rows(spark, target)
     total = spark.read.parquet(f"{base}/access_log.parquet").count()
     assert kept.count() + rejected.count() == total
     assert kept.where("substring(access_time, 1, 10) <> day").count() == 0
