@@ -49,6 +49,8 @@ def shared_dir(spark: SparkSession) -> str:
         except Exception:
             configured = None
     if configured:
+        if not spark.sparkContext.getCheckpointDir():
+            spark.sparkContext.setCheckpointDir(configured)
         return configured.rstrip("/")
     key = id(spark.sparkContext)
     if key not in _LOCAL_ROOTS:
