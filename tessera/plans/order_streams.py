@@ -204,11 +204,14 @@ def order_batch_ranking(spark: SparkSession, base: str, max_files: int | None =
 
 
 def order_topic_stream_publish(spark: SparkSession, base: str, topic: str = "orders_clean",
-                               max_files: int | None = None, target: str | None = None) -> DataFrame:
+                               max_files: int | None = None, target: str | None = None,
+                               servers: str | None = None) -> DataFrame:
     """Republishes valid orders from the orders stream to a clean topic, keyed by buyer
     (UTF-8) with the original value bytes. Each micro-batch's records go to the topic
     folder under its batch id (a replay replaces them) before its offsets are recorded, so
-    every order is published exactly once across restarts. Returns the published records."""
+    every order is published exactly once across restarts. With ``servers`` the batch is
+    also sent to that Kafka topic, where a replayed batch is sent again (at least once).
+    Returns the published records."""
     target = target or run_dir(spark, "order_topic_stream_publish")
     out = f"{target}/topic"
 
@@ -216,6 +219,9 @@ def order_topic_stream_publish(spark: SparkSession, base: str, topic: str = "ord
         records = parsed.where("is_order").select(F.encode("buyer", "UTF-8").alias("key"), "value",
                                                   F.lit(topic).alias("topic"))
         write_batch(records, out, batch_id)
+        if servers:
+            (records.select("key", "value").write.format("kafka").option("kafka.bootstrap.servers", servers)
+             .option("topic", topic).save())
 
     run_order_batches(spark, base, target, handle, max_files)
     return read_deltas(spark, out, "key binary, value binary, topic string").where(F.col("topic") == topic).select(
