@@ -36,3 +36,19 @@ def test_consumed_offsets_drop_redeliveries(spark, tmp_path):
     consumed.commit(consumed.unseen(b1, 1), 1)  # replay of batch 1
     spans = {(r.partition, r.lo, r.hi) for r in consumed.current().collect()}
     assert spans == {(0, 0, 2), (1, 7, 7), (1, 9, 9)}
+
+
+def test_compacted_upserts_read_the_same(spark, tmp_path):
+    from tessera.streaming.sinks import compact_keyed_upserts
+    target = str(tmp_path / "c")
+    sink = keyed_upserts(target)
+    sink(spark.createDataFrame([("a", 1), ("b", 1)], "k string, n long"), 0)
+    sink(spark.createDataFrame([("a", 2)], "k string, n long"), 1)
+    assert compact_keyed_upserts(spark, target, ["k"], "k string, n long") == 1
+    sink(spark.createDataFrame([("b", 5), ("c", 1)], "k string, n long"), 2)
+    got = latest_per_key(spark, target, ["k"], "k string, n long")
+    assert {r.k: r.n for r in got.collect()} == {"a": 2, "b": 5, "c": 1}
+    assert compact_keyed_upserts(spark, target, ["k"], "k string, n long") == 2
+    sink(spark.createDataFrame([("a", 9)], "k string, n long"), 3)
+    got = latest_per_key(spark, target, ["k"], "k string, n long")
+    assert {r.k: r.n for r in got.collect()} == {"a": 9, "b": 5, "c": 1}
