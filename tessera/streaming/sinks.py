@@ -98,7 +98,31 @@ def batch_deltas(target: str, summarize: Callable[[DataFrame], DataFrame]) -> Ca
 
 
 def read_deltas(spark: SparkSession, target: str, schema: str) -> DataFrame:
-    return spark.read.schema(f"{schema}, batch_id long").option("basePath", target).parquet(target)
+    """All stored deltas with their batch id. When ``compact_deltas`` has written a
+    snapshot, it stands in for the batches it covers (as one pre-aggregated delta)."""
+    df = spark.read.schema(f"{schema}, batch_id long").option("basePath", target).parquet(target)
+    upto = _newest_snapshot(spark, target)
+    if upto is None:
+        return df
+    snapshot = spark.read.schema(f"{schema}, batch_id long").parquet(f"{_snapshot_root(target)}/upto={upto}")
+    return snapshot.unionByName(df.where(F.col("batch_id") > upto))
+
+
+def compact_deltas(spark: SparkSession, target: str, schema: str, keys: list[str], merge: dict[str, str]) -> int | None:
+    """Merges all deltas so far into one snapshot per key (``merge`` maps each value
+    column to ``sum``, ``max`` or ``min``, the way the reader re-aggregates them), named after
+    the largest batch id it covers. Nothing is deleted. Only for deltas whose batch identity
+    is not part of the result."""
+    deltas = read_deltas(spark, target, schema)
+    upto = deltas.agg(F.max("batch_id")).first()[0]
+    if upto is None:
+        return None
+    fns = {"sum": F.sum, "max": F.max, "min": F.min}
+    merged = deltas.where(F.col("batch_id") <= upto).groupBy(*keys).agg(
+        *[fns[how](c).alias(c) for c, how in merge.items()])
+    merged.withColumn("batch_id", F.lit(upto).cast("long")).write.mode("overwrite").parquet(
+        f"{_snapshot_root(target)}/upto={upto}")
+    return int(upto)
 
 
 class VersionedTotals:
