@@ -47,3 +47,38 @@ def test_ip_number_matches_definition(spark, parts):
     df = spark.createDataFrame([(i, s) for i, s in enumerate(ips)], "i int, ip string")
     got = {r.i: r.n for r in df.select("i", ip_number(F.col("ip")).alias("n")).collect()}
     assert [got[i] for i in range(len(ips))] == [dotted_number(s) for s in ips]
+
+
+def java_salt(s: str) -> str:
+    h = 0
+    for ch in s:
+        h = (31 * h + ord(ch)) & 0xFFFFFFFF
+    return f"{(h & 0x7FFFFFFF) % 100:02d}"
+
+
+@settings(max_examples=15, deadline=None, database=None)
+@given(st.lists(st.text(alphabet="0123456789 a", min_size=0, max_size=20), min_size=1, max_size=20))
+def test_salt_matches_java_hash(spark, values):
+    from tessera.functions.hashing import salt_prefix
+    df = spark.createDataFrame([(i, s) for i, s in enumerate(values)], "i int, s string")
+    got = {r.i: r.p for r in df.select("i", salt_prefix(F.col("s")).alias("p")).collect()}
+    assert [got[i] for i in range(len(values))] == [java_salt(s) for s in values]
+
+
+@settings(max_examples=6, deadline=None, database=None)
+@given(st.lists(st.lists(st.integers(0, 60), max_size=15), min_size=1, max_size=4))
+def test_consumed_offsets_match_sets(spark, tmp_path_factory, batches):
+    from tessera.streaming.offsets import ConsumedOffsets
+    consumed = ConsumedOffsets(spark, str(tmp_path_factory.mktemp("offsets")))
+    seen: set[int] = set()
+    for batch_id, offsets in enumerate(batches):
+        df = spark.createDataFrame([("t", 0, o) for o in offsets], "topic string, partition int, offset long")
+        fresh = consumed.unseen(df, batch_id)
+        assert sorted(r.offset for r in fresh.collect()) == sorted(set(offsets) - seen)
+        consumed.commit(fresh, batch_id)
+        seen |= set(offsets)
+    if seen:
+        spans = sorted((r.lo, r.hi) for r in consumed.current().collect())
+        covered = {o for lo, hi in spans for o in range(lo, hi + 1)}
+        assert covered == seen
+        assert all(b[0] > a[1] + 1 for a, b in zip(spans, spans[1:]))
