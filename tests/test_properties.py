@@ -82,3 +82,51 @@ def test_consumed_offsets_match_sets(spark, tmp_path_factory, batches):
         covered = {o for lo, hi in spans for o in range(lo, hi + 1)}
         assert covered == seen
         assert all(b[0] > a[1] + 1 for a, b in zip(spans, spans[1:]))
+
+
+@settings(max_examples=8, deadline=None, database=None)
+@given(st.lists(st.one_of(st.none(), st.floats(0, 5, allow_nan=False)), min_size=1, max_size=60))
+def test_positions_match_sorted_order(spark, scores):
+    from tessera.operators.positions import with_position
+    df = spark.createDataFrame([(i, s) for i, s in enumerate(scores)], "id long, fv double").repartition(3)
+    got = {r.id: r.pos for r in with_position(df, [F.desc_nulls_last("fv"), F.asc("id")]).collect()}
+    order = sorted(range(len(scores)), key=lambda i: (scores[i] is None, -(scores[i] or 0), i))
+    assert got == {i: p for p, i in enumerate(order)}
+
+
+cell = st.tuples(st.sampled_from(["r1", "r2"]), st.sampled_from(["f1", "f3"]), st.sampled_from(["a", "b"]),
+                 st.integers(1, 6), st.sampled_from(["x", "y", "z"]))
+
+
+@settings(max_examples=8, deadline=None, database=None)
+@given(st.lists(cell, max_size=12), st.lists(cell, max_size=6))
+def test_cell_mutations_match_model(spark, store_rows, change_rows):
+    from tessera.operators import cells as C
+    schema = "row_key string, family string, qualifier string, version long, value string"
+    store = {}
+    for rk, fam, q, v, val in store_rows:
+        store.setdefault((rk, fam, q, v), val)
+    store_df = spark.createDataFrame([k + (val,) for k, val in store.items()], schema)
+    changes = spark.createDataFrame(change_rows, schema)
+    limits = {"f1": 2, "f3": 1}
+    merged = dict(store)
+    puts = {}
+    for rk, fam, q, v, val in change_rows:
+        puts[(rk, fam, q, v)] = max(puts.get((rk, fam, q, v), val), val)
+    merged.update(puts)
+    want = {}
+    for cell_key in {k[:3] for k in merged}:
+        versions = sorted((k[3] for k in merged if k[:3] == cell_key), reverse=True)[:limits[cell_key[1]]]
+        for v in versions:
+            want[cell_key + (v,)] = merged[cell_key + (v,)]
+    got = {(r.row_key, r.family, r.qualifier, r.version): r.value
+           for r in C.apply_puts(store_df, changes, limits).collect()}
+    assert got == want
+    targets = {(rk, fam, q) for rk, fam, q, _, _ in change_rows}
+    newest = {}
+    for k in store:
+        newest[k[:3]] = max(newest.get(k[:3], k[3]), k[3])
+    kept = {k: v for k, v in store.items() if not (k[:3] in targets and k[3] == newest[k[:3]])}
+    got = {(r.row_key, r.family, r.qualifier, r.version): r.value
+           for r in C.apply_deletes(store_df, changes).collect()}
+    assert got == kept
