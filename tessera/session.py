@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -19,6 +21,7 @@ BASE_CONF = {
 }
 
 _LOCAL_ROOTS: dict[int, str] = {}
+_SHIPPED: set[str] = set()  # applications whose Python workers have been sent this package
 
 
 def build_session(master: str = "local[8]", shuffle_partitions: int = 8,
@@ -36,12 +39,31 @@ def build_session(master: str = "local[8]", shuffle_partitions: int = 8,
     return spark
 
 
+def ship_package(spark: SparkSession) -> None:
+    """Sends this package's modules to the Python workers, once per application, so that
+    functions applied inside tasks import wherever the session was started."""
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED:
+        return
+    root = os.path.dirname(os.path.abspath(__file__))
+    archive = os.path.join(tempfile.mkdtemp(prefix="tessera-"), "tessera.zip")
+    with zipfile.ZipFile(archive, "w") as out:
+        for folder, _, files in os.walk(root):
+            for name in files:
+                if name.endswith(".py"):
+                    path = os.path.join(folder, name)
+                    out.write(path, os.path.relpath(path, os.path.dirname(root)))
+    sc.addPyFile(archive)
+    _SHIPPED.add(sc.applicationId)
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The folder that all executors see, where jobs keep tables, checkpoints and models.
 
     It is the session's ``spark.checkpoint.dir``. Only when the session names none (tests,
     a laptop) a private folder is created and registered as the checkpoint folder.
     """
+    ship_package(spark)
     configured = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not configured:
         try:
@@ -79,6 +101,7 @@ def ensure_utc(spark: SparkSession) -> None:
 
 def read_table(spark: SparkSession, base: str, name: str):
     ensure_utc(spark)
+    ship_package(spark)
     return spark.read.parquet(table_path(base, name))
 
 
