@@ -22,7 +22,7 @@ from tessera.session import read_table
 
 UNKNOWN = "und"
 SAMPLE_PER_LANGUAGE = 2000  # labelled texts per language that the model is fitted on, about
-SIZES = (1, 2, 3, 4)  # characters in an n-gram; a word is padded with a space on either side
+SIZES = (2, 3)  # characters in an n-gram; a word is padded with a space on either side
 MIN_GRAM = 3  # rarer n-grams are left out of the model
 SMOOTHING = 0.5
 SWITCH_PENALTY = 12.0  # log likelihood that another language must gain
@@ -46,7 +46,7 @@ def letters(text: str | None) -> list[str]:
 
 def _grams(word: str) -> list[str]:
     padded = f" {word} "
-    return [padded[i:i + n] for n in SIZES for i in range(len(padded) - n + 1) if padded[i:i + n] != " "]
+    return [padded[i:i + n] for n in SIZES for i in range(len(padded) - n + 1)]
 
 
 class LanguageModel:
@@ -65,8 +65,10 @@ class LanguageModel:
             totals[len(gram)] += n
             kinds[len(gram)] += 1
         base = totals + SMOOTHING * (kinds[:, None] + 1)
-        self.scores = {g: np.log(n + SMOOTHING) - np.log(base[len(g)]) for g, n in counts.items()}
-        self.unseen = [np.log(SMOOTHING) - np.log(b) for b in base]
+        self.row = {g: i for i, g in enumerate(counts)}  # rows of the score table; unseen n-grams come last
+        unseen = np.log(SMOOTHING) - np.log(base)
+        self.gram_scores = np.concatenate([[np.log(n + SMOOTHING) - np.log(base[len(g)]) for g, n in counts.items()], unseen]
+                                          if counts else [unseen])
         written = Counter()
         for (lang, _), n in scripts.items():
             written[lang] += n
@@ -77,28 +79,36 @@ class LanguageModel:
         self.known: dict[str, int] = {}
         self.table = np.zeros((1024, len(index)))
 
-    def word(self, word: str) -> np.ndarray:
-        """Log likelihoods, per language, relative to the best. Languages that don't use the
-        word's script are out of the question; a script that none uses says nothing."""
-        candidates = self.users.get(script(word[0]))
-        if candidates is None:
-            return np.zeros(len(self.languages))
-        total = np.zeros(len(self.languages))
-        for gram in _grams(word):
-            total += self.scores.get(gram, self.unseen[len(gram)])
-        total /= len(SIZES)  # n-grams of several sizes tell the same letters again
-        total[~candidates] = total[candidates].max() - 2 * SWITCH_PENALTY
-        return total - total.max()
+    def score_words(self, words: list[str]) -> np.ndarray:
+        """Log likelihoods of each word, per language, relative to the best. Languages that don't
+        use the word's script are out of the question; a script that none uses says nothing."""
+        row, unseen, at, starts = self.row, len(self.row), [], []
+        for word in words:
+            starts.append(len(at))
+            padded = f" {word} "
+            for n in SIZES:
+                at += [row.get(padded[i:i + n], unseen + n) for i in range(len(padded) - n + 1)]
+        # n-grams of several sizes tell the same letters again
+        total = np.add.reduceat(self.gram_scores[at], starts, axis=0) / len(SIZES)
+        nobody = np.zeros(len(self.languages), bool)
+        users = np.array([self.users.get(script(w[0]), nobody) for w in words])
+        possible = np.where(users, total, -np.inf).max(axis=1, keepdims=True)
+        total = np.where(users, total - possible, -2 * SWITCH_PENALTY)
+        return np.where(users.any(axis=1, keepdims=True), total, 0.0)
 
     def rows(self, texts: list[list[str]]) -> list[np.ndarray]:
         """Score-table rows of the words of each text."""
         if len(self.known) > CACHED_WORDS:
             self.known.clear()
-        for word in set(chain.from_iterable(texts)).difference(self.known):
-            at = self.known[word] = len(self.known)
-            if at >= len(self.table):
-                self.table = np.concatenate([self.table, np.zeros_like(self.table)])
-            self.table[at] = self.word(word)
+        new = list(set(chain.from_iterable(texts)).difference(self.known)) if self.languages else []
+        if new:
+            first, last = len(self.known), len(self.known) + len(new)
+            if last > len(self.table):
+                self.table = np.concatenate([self.table, np.zeros((last, len(self.languages)))])
+            self.table[first:last] = self.score_words(new)
+            self.known.update(zip(new, range(first, last), strict=True))
+        if not self.languages:
+            return [np.zeros(0, np.int64)] * len(texts)
         return [np.fromiter(map(self.known.__getitem__, words), np.int64, len(words)) for words in texts]
 
     def label(self, scores: np.ndarray) -> np.ndarray:
@@ -111,18 +121,17 @@ class LanguageModel:
         gain = np.vstack([np.zeros(scores.shape[1]), sums - sums[:, [best]]])
         if (gain - np.minimum.accumulate(gain, axis=0)).max() <= SWITCH_PENALTY:
             return np.full(len(scores), best)
-        total, back = scores[0].copy(), np.zeros(scores.shape, np.int64)
-        stay = np.arange(scores.shape[1])
-        for i in range(1, len(scores)):
-            top = int(total.argmax())
-            moves = total < total[top] - SWITCH_PENALTY
-            back[i] = np.where(moves, top, stay)
-            total = np.where(moves, total[top] - SWITCH_PENALTY, total) + scores[i]
-        path = np.zeros(len(scores), np.int64)
-        path[-1] = total.argmax()
-        for i in range(len(scores) - 1, 0, -1):
-            path[i - 1] = back[i][path[i]]
-        return path
+        rows = scores.tolist()
+        total, back = rows[0], []
+        for row in rows[1:]:
+            top = max(total)
+            floor, leader = top - SWITCH_PENALTY, total.index(top)
+            back.append([i if t >= floor else leader for i, t in enumerate(total)])
+            total = [(t if t >= floor else floor) + s for t, s in zip(total, row, strict=True)]
+        path = [total.index(max(total))]
+        for before in reversed(back):
+            path.append(before[path[-1]])
+        return np.array(path[::-1])
 
     def spans(self, words: list[str]) -> list[tuple[str, int, int]]:
         """(language, first word, words) of each stretch in one language."""
@@ -178,7 +187,7 @@ def fit_languages(labelled: DataFrame, text_col: str = "text", lang_col: str = "
     counted = (known.where(chosen).select(lang_col, text_col)
                .mapInArrow(run, "lang string, item string, n bigint, is_script boolean")
                .groupBy("lang", "item", "is_script").agg(F.sum("n").alias("n"))
-               .where(F.col("is_script") | (F.col("n") >= MIN_GRAM) | (F.length("item") == 1)).toPandas())
+               .where(F.col("is_script") | (F.col("n") >= MIN_GRAM)).toPandas())
     split = {flag: {(r.lang, r.item): r.n for r in counted[counted["is_script"] == flag].itertuples()} for flag in (True, False)}
     return LanguageModel(split[False], split[True])
 

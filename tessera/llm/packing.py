@@ -10,6 +10,7 @@ the shards before it leave, so the proportions hold over the whole output.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections import deque
 from collections.abc import Iterator
@@ -27,46 +28,55 @@ SHARD_TOKENS = 4_000_000  # tokens that one task packs, about; they are held in
 CACHED_WORDS = 300_000  # distinct words a worker remembers before it starts afresh
 SLICE_DOCS = 256
 
+# Latin letters whose lower case and composed form are themselves single letters
+_LATIN = re.compile("[!-~\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u012f\u0131-\u024f]+")
+_PARTS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z\u00df-\u00f6\u00f8-\u024f]+|[0-9]|[^a-z0-9\u00df-\u00f6\u00f8-\u024f]+")
+# How byte-level vocabularies write bytes: visible Latin-1 characters as themselves, the others from U+0100 on
+_VISIBLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
+_BYTE_LETTERS = {b: chr(b) for b in _VISIBLE} | {b: chr(256 + i) for i, b in enumerate(sorted(set(range(256)) - set(_VISIBLE)))}
+
 _loaded: dict[str, WordTokenizer] = {}
 
 
 class WordTokenizer:
     """Token ids of whole texts, as little-endian unsigned 32-bit numbers, for a tokenizer
-    that drops white space and splits at it: a text's ids are those of its words in a row,
-    so each distinct word is encoded once."""
+    that lower-cases, drops white space and splits at it: a text's ids are those of its words in
+    a row, so each distinct word is encoded once.
+
+    Words of Latin letters, digits and ASCII signs are split by the tokenizer's pattern here and
+    go straight to its merges; any other word takes the tokenizer's whole way."""
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
-        self.mark, self.mark_id = next(
-            (t.content, i) for i, t in sorted(self.tokenizer.get_added_tokens_decoder().items()) if t.special)
+        self.merges = self.tokenizer.model
+        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.known: dict[bytes, bytes] = {}
-
-    def _ids(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
-
-    def _learn(self, words: list[bytes]) -> None:
-        """Encodes new words in one call, with a special token between them."""
-        texts = [w.decode() for w in words]
-        odd = [self.mark in t for t in texts]
-        plain = [t for t, o in zip(texts, odd, strict=True) if not o]
-        ids = self._ids(f" {self.mark} ".join(plain))
-        parts = iter(np.split(ids, np.flatnonzero(ids == self.mark_id)))
-        first = True
-        for word, text, own in zip(words, texts, odd, strict=True):
-            if own:
-                self.known[word] = self._ids(text).tobytes()
-            else:
-                self.known[word] = next(parts)[0 if first else 1:].tobytes()
-                first = False
+        self.parts: dict[str, bytes] = {}
+
+    def _part(self, part: str) -> bytes:
+        written = part if part.isascii() else "".join(map(_BYTE_LETTERS.__getitem__, part.encode()))
+        return b"".join([t.id.to_bytes(4, "little") for t in self.merges.tokenize(written)])
+
+    def _word(self, word: str) -> bytes:
+        if not _LATIN.fullmatch(word) or "<|" in word and any(s in word for s in self.special):
+            return np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+        found = []
+        for part in _PARTS.findall(word.lower()):
+            ids = self.parts.get(part)
+            if ids is None:
+                ids = self.parts[part] = self._part(part)
+            found.append(ids)
+        return b"".join(found)
 
     def encode(self, texts: list[str]) -> list[bytes]:
         split = [t.encode().split() for t in texts]
         new = list(set(chain.from_iterable(split)).difference(self.known))
-        if new:
-            self._learn(new)
+        for word in new:
+            self.known[word] = self._word(word.decode())
         out = [b"".join(map(self.known.__getitem__, words)) for words in split]
         if len(self.known) > CACHED_WORDS:
             self.known.clear()
+            self.parts.clear()
         return out
 
 

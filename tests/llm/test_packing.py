@@ -10,7 +10,8 @@ from tokenizers import Tokenizer
 
 from tessera.llm.packing import WordTokenizer, corpus_packing, default_tokenizer, pack
 
-ODD = ["", None, "<|endoftext|> a<|startoftext|>b c", "don't  stop now\x1ehere", "É é ﬁ İ ß", "😀👍 12 345", "x" * 5000]
+ODD = ["Ünï çödé's ÅNGSTRÖM½ x²y it's'll a'b'S 3rd ŉ Ĳ ǅ ÷×", "I'M e\u0301 İstanbul ΣΑΣ Straße ẞ a\u00a0b\u00adc",
+       "", None, "<|endoftext|> a<|startoftext|>b c", "don't  stop now\x1ehere", "É é ﬁ İ ß", "😀👍 12 345", "x" * 5000]
 
 
 @pytest.fixture(scope="module")
