@@ -15,7 +15,7 @@ def space_tokens(line: Column) -> Column:
     """Tokens of a line split at every single space, with the tokenizer rules of
     ``String.split(" ")``: trailing empty tokens are dropped while leading and inner empty
     tokens stay; an empty line is one empty token and a line of only spaces has none."""
-    stripped = F.regexp_replace(line, " +$", "")
+    stripped = F.rtrim(line)  # spaces only, also before a final carriage return
     return (F.when(line == "", F.array(F.lit("")))
             .when(stripped == "", F.array().cast("array<string>"))
             .otherwise(F.split(stripped, " ", -1)))

@@ -92,9 +92,9 @@ def rows_with_anchor(current: DataFrame, column: str, test: Column) -> DataFrame
 def apply_puts(store: DataFrame, puts: DataFrame, max_versions: dict[str, int], default_max: int = 3) -> DataFrame:
     """Adds put versions (same version replaces the value; among several puts at one
     version the largest value wins) and keeps the newest ``max_versions[family]`` per cell."""
-    p = puts.groupBy(*VERSIONED).agg(F.max("value").alias("_put"))
+    p = puts.groupBy(*VERSIONED).agg(F.max("value").alias("_put"), F.lit(True).alias("_is_put"))
     merged = distinct_cells(store).join(p, VERSIONED, "full").select(
-        *VERSIONED, F.coalesce("_put", "value").alias("value"))
+        *VERSIONED, F.when(F.col("_is_put"), F.col("_put")).otherwise(F.col("value")).alias("value"))
     limit = F.coalesce(F.create_map(*[x for k, v in max_versions.items() for x in (F.lit(k), F.lit(v))])[F.col("family")],
                        F.lit(default_max))
     w = Window.partitionBy(*CELL).orderBy(F.desc("version"))

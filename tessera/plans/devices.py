@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 from tessera.operators.broadcast import bounded_broadcast
 from tessera.operators.layout import total_order
 from tessera.session import read_table, run_dir, table_path
-from tessera.sources.topics import distinct_records, good_readings, with_reading_fields
+from tessera.sources.topics import (distinct_records, good_readings, json_object, json_text, value_text, with_reading_fields)
 from tessera.streaming.offsets import ConsumedOffsets, deduplicated_batches
 from tessera.streaming.sinks import latest_per_key, read_deltas, run_until_done, write_batch
-from tessera.streaming.sources import table_stream
+from tessera.streaming.sources import OLDEST_FILE, table_stream
 
 # Good readings in DuckDB, shared by the DuckDB statements below that check these jobs.
 READINGS_CTE = r"""
@@ -96,10 +96,8 @@ def message_json_fields(spark: SparkSession, base: str, names: list[str] | None
     names = names or ["orgId", "devId", "equipmentId", "v", "t"]
     register_json_field_function(spark)
     recs = distinct_records(read_table(spark, base, "device_messages"))
-    text = F.decode(F.col("value"), "UTF-8")
-    obj = F.when(F.coalesce(text.rlike(r"^\s*\{"), F.lit(False)), text)
-    fields = recs.select("topic", "partition", "offset", F.json_tuple(obj, *names))
-    return fields.toDF("topic", "partition", "offset", *[_snake(n) for n in names])
+    parsed = recs.select("topic", "partition", "offset", json_object(value_text()).alias("_o"))
+    return parsed.select("topic", "partition", "offset", *[json_text(F.col("_o"), n).alias(_snake(n)) for n in names])
 
 
 MAX_READING_PER_EQUIPMENT_SQL = READINGS_CTE + "SELECT equipment_id, max(v) AS v_max, count(*) AS n FROM g GROUP BY 1"
@@ -120,7 +118,7 @@ def peak_reading_per_equipment(spark: SparkSession, base: str) -> DataFrame:
     """The record with the highest reading per equipment, ties to the earliest record
     (timestamp, partition, offset). A min over a struct, so the hot equipment id is
     reduced map-side rather than sorted in one task."""
-    g = readings(spark, base)
+    g = good_readings(read_table(spark, base, "device_messages"), dedupe=False)  # repeats don't change it
     best = g.groupBy("equipment_id").agg(F.min(F.struct(
         (-F.col("v")).alias("nv"), "ts", "partition", "offset", "v", "org_id", "dev_id")).alias("b"))
     return best.select("equipment_id", "b.v", "b.org_id", "b.dev_id", "b.ts", "b.partition", "b.offset")
@@ -132,7 +130,9 @@ SELECT sum(greatest(m, 0)) AS total, count(*) AS equipments FROM (SELECT max(v)
 
 
 def sum_of_equipment_max(spark: SparkSession, base: str) -> DataFrame:
-    per = readings(spark, base).groupBy("equipment_id").agg(F.greatest(F.max("v"), F.lit(0.0)).alias("m"))
+    # repeated records don't change a maximum
+    readings_with_repeats = good_readings(read_table(spark, base, "device_messages"), dedupe=False)
+    per = readings_with_repeats.groupBy("equipment_id").agg(F.greatest(F.max("v"), F.lit(0.0)).alias("m"))
     return per.agg(F.sum("m").alias("total"), F.count(F.lit(1)).alias("equipments"))
 
 
@@ -227,7 +227,7 @@ def iot_minute_averages(spark: SparkSession, base: str, max_files: int | None =
     by default nothing is forgotten."""
     target = target or run_dir(spark, "iot_minute_averages")
     readings_dir = clean_readings_stream(spark, base, target, max_files)
-    readings = spark.readStream.schema(READING_SCHEMA).option("basePath", readings_dir).parquet(readings_dir)
+    readings = spark.readStream.schema(READING_SCHEMA).option("maxFileAge", OLDEST_FILE).option("basePath", readings_dir).parquet(readings_dir)
     if state_horizon:
         readings = readings.withWatermark("timestamp", state_horizon)
     ops = read_table(spark, base, "equipment_ops").where(F.col("op") == "AVG")

@@ -13,6 +13,7 @@ from tessera.operators.positions import with_position
 from tessera.session import read_table, run_dir
 from tessera.sources import keyvalue
 from tessera.streaming.sinks import keyed_upserts, latest_per_key, run_until_done
+from tessera.streaming.sources import OLDEST_FILE
 
 
 def members(spark: SparkSession, base: str) -> DataFrame:
@@ -159,15 +160,15 @@ def key_value_file_roundtrip(spark: SparkSession, base: str, target: str | None
     keyvalue.write_sequence_file(pairs, "key", "value", f"{target}/seq")
     keyvalue.write_map_file(pairs, "key", "value", f"{target}/map")
     back = keyvalue.read_map_file(spark, f"{target}/map")
-    return back.select(F.col("key").cast("bigint"), F.col("value").cast("string"))
+    return back.select(keyvalue.whole_number_key(F.col("key")).alias("key"), F.col("value").cast("string"))
 
 
 def pipe_rows_external(spark: SparkSession, base: str, command: str = "cat") -> DataFrame:
     """Sends each partition's members, as tab-separated lines (id, name, age, fv), through
-    an external ``command`` and returns the lines it prints."""
+    an external ``command`` and returns the lines it prints. A command that fails fails the job."""
     m = members(spark, base).select(F.concat_ws("\t", *[F.coalesce(F.col(c).cast("string"), F.lit(""))
                                                         for c in ["member_id", "name", "age", "fv"]]).alias("line"))
-    out = m.rdd.map(lambda r: r[0]).pipe(command)
+    out = m.rdd.map(lambda r: r[0]).pipe(command, checkCode=True)
     return out.map(lambda s: (s,)).toDF("line string")
 
 
@@ -177,7 +178,7 @@ def avg_age_by_sex_stream(spark: SparkSession, watch_dir: str, target: str | Non
     appear in ``watch_dir``, written as SQL over the stream. The complete result is stored
     after every micro-batch; the latest is returned."""
     target = target or run_dir(spark, "avg_age_by_sex_stream")
-    reader = spark.readStream.schema("name string, age int, sex string")
+    reader = spark.readStream.schema("name string, age int, sex string").option("maxFileAge", OLDEST_FILE)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     view = f"member_stream_{uuid.uuid4().hex[:8]}"

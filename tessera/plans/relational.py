@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.operators.broadcast import bounded_broadcast, join_with_strategy
+from tessera.operators.broadcast import join_with_strategy
 from tessera.session import read_table
 
 ORDERS_WITH_CUSTOMER_SQL = """
@@ -41,12 +41,8 @@ def orders_with_customer(spark: SparkSession, base: str, strategy: str = "auto")
 REGION_NATION_PAIRS_SQL = "SELECT r_regionkey, r_name, n_nationkey, n_name FROM region, nation"
 
 
-def region_nation_pairs(spark: SparkSession, base: str, max_rows: int = 10_000) -> DataFrame:
-    """Every (region, nation) pair. Both are fixed-size dimension tables; the product is
-    refused when the smaller side is not bounded by ``max_rows``, so it cannot turn into
-    an unbounded cartesian product."""
+def region_nation_pairs(spark: SparkSession, base: str) -> DataFrame:
+    """Every (region, nation) pair of the two dimension tables."""
     regions = read_table(spark, base, "region").select("r_regionkey", "r_name")
     nations = read_table(spark, base, "nation").select("n_nationkey", "n_name")
-    if regions.limit(max_rows + 1).count() > max_rows:
-        raise ValueError("region table too large for a cartesian product")
-    return nations.crossJoin(bounded_broadcast(regions, max_rows)).select("r_regionkey", "r_name", "n_nationkey", "n_name")
+    return nations.crossJoin(regions).select("r_regionkey", "r_name", "n_nationkey", "n_name")

@@ -28,7 +28,7 @@ def store(spark: SparkSession, base: str) -> DataFrame:
 
 
 def current(spark: SparkSession, base: str) -> DataFrame:
-    return C.current_cells(store(spark, base))
+    return C.current_cells(read_table(spark, base, "wide_cells"))  # repeated rows don't change a maximum
 
 
 def mutations(spark: SparkSession, base: str, op: str) -> DataFrame:

@@ -15,6 +15,7 @@ from tessera.operators import cells as C
 from tessera.operators.broadcast import bounded_broadcast
 from tessera.session import read_table, run_dir
 from tessera.streaming.sinks import run_until_done
+from tessera.streaming.sources import OLDEST_FILE
 
 INT = r"^[+-]?[0-9]+$"
 SEX = ["male", "female"]
@@ -216,7 +217,7 @@ def ingest_text_files(spark: SparkSession, watch_dir: str, target: str, checkpoi
     per line with its file name and 1-based line number. Each file is read whole (files are
     rolled, so bounded), split at U+000A, and appended through the file sink, whose log
     together with the checkpoint makes every file count exactly once across restarts."""
-    reader = spark.readStream.format("text").option("wholetext", True)
+    reader = spark.readStream.format("text").option("wholetext", True).option("maxFileAge", OLDEST_FILE)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     files = reader.load(watch_dir).select(F.col("_metadata.file_name").alias("file"), F.col("value"))

@@ -45,7 +45,7 @@ def pv_uv_by_day_url(spark: SparkSession, base: str, days: list[str] | None = No
     replaces just those partitions. Returns the stored rows of the computed days."""
     result = pv_uv(access_log(spark, base, days).select("day", "url", "ip"))
     target = target or run_dir(spark, "pv_uv_by_day_url")
-    write_partitioned(result.select("url", "pv", "uv", "day"), target, ["day"])
+    write_partitioned(result.select("url", "pv", "uv", "day"), target, ["day"], computed=days)
     out = read_back(spark, target, "url string, pv bigint, uv bigint, day string")
     if days is not None:
         out = out.where(F.col("day").isin(list(days)))
@@ -85,19 +85,10 @@ def url_day_summary(spark: SparkSession, base: str, after: str | None = None, mi
 HITS_PER_IP_SKEWED_SQL = "SELECT ip, count(*) AS cnts FROM access_log GROUP BY ip"
 
 
-def salted_count(df: DataFrame, key: str, salts: int = 32, out: str = "cnts") -> DataFrame:
-    """Rows per key in two stages: rows are spread over ``salts`` sub-keys by a hash of the
-    whole row, counted per (key, salt), and the partial counts summed per key. A key that
-    holds a third of all rows is split over ``salts`` tasks instead of landing in one; the
-    salt is a pure function of the row, so a recomputed task sees the same split."""
-    salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(salts))
-    partial = df.groupBy(F.col(key), salt.alias("_salt")).agg(F.count(F.lit(1)).alias("_n"))
-    return partial.groupBy(key).agg(F.sum("_n").alias(out))
-
-
-def hits_per_ip_skewed(spark: SparkSession, base: str, salts: int = 32) -> DataFrame:
-    """Hits per visitor IP over the whole log, with the proxy IP's rows salted."""
-    return salted_count(access_log(spark, base), "ip", salts)
+def hits_per_ip_skewed(spark: SparkSession, base: str) -> DataFrame:
+    """Hits per visitor IP over the whole log. Each task counts its own rows first, so the proxy
+    IP, a tenth of the log, reaches the shuffle as one row per task."""
+    return access_log(spark, base).groupBy("ip").agg(F.count(F.lit(1)).alias("cnts"))
 
 
 # ---------------------------------------------------------------- validation
@@ -169,7 +160,7 @@ def daily_active_users(spark: SparkSession, base: str, days: list[str] | None =
     table; rerunning a day overwrites that day only."""
     active = daily_active(access_log(spark, base, days))
     target = target or run_dir(spark, "daily_active_users")
-    write_partitioned(active.select("uid", "ip", "first_access", "url", "day"), target, ["day"])
+    write_partitioned(active.select("uid", "ip", "first_access", "url", "day"), target, ["day"], computed=days)
     out = read_back(spark, target, "uid string, ip string, first_access string, url string, day string")
     return out.select("day", "uid", "ip", "first_access", "url")
 
@@ -223,7 +214,8 @@ def daily_new_users(spark: SparkSession, base: str, days: list[str] | None = Non
     if days is not None:
         fresh = fresh.where(F.col("day").isin(list(days)))
     target = target or run_dir(spark, "daily_new_users")
-    write_partitioned(fresh.select("uid", "ip", "first_access", "url", "day"), f"{target}/new_users", ["day"])
+    write_partitioned(fresh.select("uid", "ip", "first_access", "url", "day"), f"{target}/new_users", ["day"],
+                      computed=days)
     stored = read_back(spark, f"{target}/new_users", "uid string, ip string, first_access string, url string, day string")
     merge_history(None, stored).write.mode("overwrite").parquet(f"{target}/history")
     return stored.select("day", "uid", "ip", "first_access", "url")
@@ -235,7 +227,8 @@ def run_new_users_by_day(spark: SparkSession, log: DataFrame, days: list[str], t
     history = None
     for i, day in enumerate(sorted(days)):
         fresh = new_users_for_day(log, day, history)
-        write_partitioned(fresh.select("uid", "ip", "first_access", "url", "day"), f"{target}/new_users", ["day"])
+        write_partitioned(fresh.select("uid", "ip", "first_access", "url", "day"), f"{target}/new_users", ["day"],
+                          computed=[day])
         day_rows = read_back(spark, f"{target}/new_users",
                              "uid string, ip string, first_access string, url string, day string").where(F.col("day") == day)
         merged = merge_history(history, day_rows)

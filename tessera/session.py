@@ -74,6 +74,8 @@ def shared_dir(spark: SparkSession) -> str:
         if not spark.sparkContext.getCheckpointDir():
             spark.sparkContext.setCheckpointDir(configured)
         return configured.rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors see")
     key = id(spark.sparkContext)
     if key not in _LOCAL_ROOTS:
         root = tempfile.mkdtemp(prefix="tessera-")

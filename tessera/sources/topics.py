@@ -15,9 +15,9 @@ from tessera.functions.text import space_tokens
 RECORD_KEYS = ["topic", "partition", "offset"]
 
 # An order amount: optional minus, digits, optional point with up to two decimals.
-AMOUNT_PATTERN = r"^-?[0-9]+(\.[0-9]{0,2})?$"
+AMOUNT_PATTERN = r"^-?[0-9]+(\.[0-9]{0,2})?\z"
 # A device reading: optional sign, digits, optional fraction.
-READING_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+READING_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 ORDER_FIELDS = ["buyer", "ip", "category", "item", "amount"]
 DEVICE_FIELDS = ["v", "orgId", "devId", "equipmentId", "t"]
 
@@ -27,8 +27,29 @@ def distinct_records(records: DataFrame) -> DataFrame:
     return records.dropDuplicates(RECORD_KEYS)
 
 
+# A number outside any string of a JSON text: what follows it are whole strings and other characters.
+_JSON_NUMBER = r"""(?<![\w."+-])(-?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)(?=\s*[,}\]])(?=(?:[^"]++|"(?:[^"\\]++|\\.)*+")*+\z)"""
+
+
 def value_text(col: str = "value") -> Column:
-    return F.decode(F.col(col), "UTF-8")
+    """A record's value as text. Bytes that aren't UTF-8 give an empty text, which no parser
+    accepts, so one bad record is set aside like any other and never stops a job."""
+    return F.coalesce(F.try_validate_utf8(F.col(col).cast("string")), F.lit(""))
+
+
+def json_object(text: Column) -> Column:
+    """The text parsed as one JSON object, its numbers turned into strings of their own text
+    (``12.50`` stays ``12.50``); NULL when it is anything else, or has something after it."""
+    # as the only element of an array, an object can have nothing beside it
+    parsed = F.try_parse_json(F.concat(F.lit("["), F.regexp_replace(text, _JSON_NUMBER, '"$1"'), F.lit("]")))
+    alone = F.try_variant_get(parsed, "$[1]", "variant").isNull() & text.rlike(r"^\s*\{")
+    return F.when(alone, F.try_variant_get(parsed, "$[0]", "variant"))
+
+
+def json_text(parsed: Column, name: str) -> Column:
+    """A top-level field of ``json_object`` that is a string or a number, as text."""
+    field = F.try_variant_get(parsed, f"$.{name}", "variant")
+    return F.when(F.schema_of_variant(field) == "STRING", F.try_variant_get(parsed, f"$.{name}", "string"))
 
 
 def with_order_fields(records: DataFrame) -> DataFrame:
@@ -54,23 +75,18 @@ def valid_orders(records: DataFrame, dedupe: bool = True) -> DataFrame:
             .select("topic", "partition", "offset", "timestamp", *ORDER_FIELDS))
 
 
-_READING_SCHEMA = "v string, orgId string, devId string, equipmentId string, t string"
-
-
 def with_reading_fields(records: DataFrame) -> DataFrame:
     """Adds the parsed reading (v as double, org_id, dev_id, equipment_id, t as text) and
     ``good``: the value is a JSON object holding all five fields as strings or numbers, a
     non-empty orgId and a decimal v."""
-    text = value_text()
-    parsed = F.from_json(text, _READING_SCHEMA)
-    df = records.withColumn("_j", parsed)
+    df = records.withColumn("_o", json_object(value_text()))
+    df = df.withColumn("_j", F.struct(*[json_text(F.col("_o"), name).alias(name) for name in DEVICE_FIELDS])).drop("_o")
     j = F.col("_j")
     complete = None
     for name in DEVICE_FIELDS:
         c = j[name].isNotNull()
         complete = c if complete is None else (complete & c)
-    good = (F.coalesce(text.rlike(r"^\s*\{"), F.lit(False)) & F.coalesce(complete, F.lit(False))
-            & (j["orgId"] != "") & j["v"].rlike(READING_PATTERN))
+    good = (complete & (j["orgId"] != "") & j["v"].rlike(READING_PATTERN))
     good = F.coalesce(good, F.lit(False))
     return (df.withColumn("good", good)
               .withColumn("v", F.when(good, j["v"].cast("double")))

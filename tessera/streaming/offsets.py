@@ -58,9 +58,11 @@ class ConsumedOffsets:
         return f"{self.root}/v={batch_id}"
 
     def before(self, batch_id: int) -> DataFrame | None:
-        if batch_id > 0 and path_exists(self.spark, self._version(batch_id - 1)):
-            return self.spark.read.schema(SCHEMA).parquet(self._version(batch_id - 1))
-        return None
+        if batch_id == 0:
+            return None
+        if not path_exists(self.spark, self._version(batch_id - 1)):
+            raise FileNotFoundError(f"the offsets consumed before batch {batch_id} are missing: {self._version(batch_id - 1)}")
+        return self.spark.read.schema(SCHEMA).parquet(self._version(batch_id - 1))
 
     def unseen(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """Records of the batch not consumed by an earlier batch, one per offset."""

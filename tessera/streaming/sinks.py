@@ -144,7 +144,9 @@ class VersionedTotals:
 
     def __call__(self, delta: DataFrame, batch_id: int) -> None:
         merged = delta.select(*self.keys, *self.sums)
-        if batch_id > 0 and path_exists(self.spark, self.version(batch_id - 1)):
+        if batch_id > 0:
+            if not path_exists(self.spark, self.version(batch_id - 1)):
+                raise FileNotFoundError(f"the totals before batch {batch_id} are missing: {self.version(batch_id - 1)}")
             prev = self.spark.read.schema(self.schema).parquet(self.version(batch_id - 1))
             merged = prev.unionByName(merged)
         agg = [F.sum(c).alias(c) for c in self.sums]

@@ -6,6 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tessera.session import ensure_utc
 
+# Files count however old they are. Spark's own limit passes over files that are a week older
+# than the newest one seen, without a word.
+OLDEST_FILE = "36500d"
+
 
 def _is_file(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
@@ -27,7 +31,7 @@ def table_stream(spark: SparkSession, path: str, max_files_per_trigger: int | No
     with a file-name filter."""
     ensure_utc(spark)
     schema = spark.read.format(fmt).load(path).schema
-    reader = spark.readStream.schema(schema).format(fmt)
+    reader = spark.readStream.schema(schema).format(fmt).option("maxFileAge", OLDEST_FILE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if _is_file(spark, path):
@@ -68,7 +72,7 @@ def text_stream(spark: SparkSession, path: str | None = None, host: str | None =
     from files appearing under ``path``."""
     if host:
         return spark.readStream.format("socket").option("host", host).option("port", port).load()
-    reader = spark.readStream.format("text").option("lineSep", "\n")
+    reader = spark.readStream.format("text").option("lineSep", "\n").option("maxFileAge", OLDEST_FILE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.load(path)

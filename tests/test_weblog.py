@@ -37,10 +37,8 @@ def test_url_day_summary_matches_sql(spark, base, duck):
     assert_same_rows(weblog.url_day_summary(spark, base), duck, weblog.URL_DAY_SUMMARY_SQL)
 
 
-def test_hits_per_ip_skewed_matches_sql_and_ignores_salts(spark, base, duck):
+def test_hits_per_ip_skewed_matches_sql(spark, base, duck):
     assert_same_rows(weblog.hits_per_ip_skewed(spark, base), duck, weblog.HITS_PER_IP_SKEWED_SQL)
-    assert rows_of_spark(weblog.hits_per_ip_skewed(spark, base, salts=3)) == rows_of_duck(
-        duck, weblog.HITS_PER_IP_SKEWED_SQL)
 
 
 def test_daily_active_users_matches_sql(spark, base, duck):
