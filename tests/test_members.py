@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tessera.plans import members
+from tessera.sources.keyvalue import read_sequence_file, whole_number_key
 from tessera.sources.nested_text import parse_nested_text, to_nested_text
 from tests.compare import assert_same_rows, rows_of_spark
 
@@ -50,7 +51,7 @@ def test_key_value_round_trip(spark, base, tmp_path):
     want = members.members(spark, base).where("name IS NOT NULL").select(F.col("member_id").alias("key"),
                                                                            F.col("name").alias("value"))
     assert rows_of_spark(back) == rows_of_spark(want)
-    seq = spark.sparkContext.sequenceFile(f"{target}/seq").toDF(["key", "value"])
+    seq = read_sequence_file(spark, f"{target}/seq").withColumn("key", whole_number_key(F.col("key")))
     assert rows_of_spark(seq) == rows_of_spark(want)
     last = None
     for part in sorted(p for p in os.listdir(f"{target}/map") if p.startswith("part-")):
