@@ -65,7 +65,7 @@ class ExampleIndex:
         ones = sum(label for _, label, _ in examples) * weight[1]
         self.rate = rate = ones / max(1.0, ones + sum(1 - label for _, label, _ in examples) * weight[0])
         self.without_terms = (toxic * weight[1] + 2 * rate) / (toxic * weight[1] + clean * weight[0] + 2)
-        self.slope, self.offset = 1.0, 0.0
+        self.slope, self.offset = None, 0.0  # without a fitted curve the vote itself is the score
         self._calibrate(filled, weight)
 
     def vector(self, counts: dict[str, int]) -> tuple[np.ndarray, np.ndarray]:
@@ -120,9 +120,11 @@ class ExampleIndex:
         found, cosines = self.nearest(at, values) if len(at) else (at, values)
         if not len(found):
             return float(self.without_terms), []
-        z = self.slope * self.vote(found, cosines) + self.offset
+        vote = self.vote(found, cosines)
         evidence = [(int(self.ids[i]), float(c), bool(self.labels[i])) for i, c in zip(found[:3], cosines[:3], strict=True)]
-        return float(1 / (1 + np.exp(-np.clip(z, -30, 30)))), evidence
+        if self.slope is None:
+            return vote, evidence
+        return float(1 / (1 + np.exp(-np.clip(self.slope * vote + self.offset, -30, 30)))), evidence
 
 
 def _sampled(labels: DataFrame, per_class: int) -> tuple[DataFrame, tuple[float, float]]:

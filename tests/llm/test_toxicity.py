@@ -49,6 +49,7 @@ def test_odd_rows(spark):
     found = score_toxicity(docs, index).collect()
     assert len(found) == 84
     scores = {r["doc_id"]: r["score"] for r in found}
-    assert scores[102] > 0.8 and max(scores[1], scores[100], scores[101]) < 0.3
+    # a text that is like the toxic examples, and one that shares a single word with them
+    assert scores[0] > 0.8 and scores[102] >= 0.5 and max(scores[1], scores[100], scores[101]) < 0.3
     assert score_toxicity(docs.limit(0), index).count() == 0
     assert {r["predicted"] for r in score_toxicity(docs, fit_examples(docs, labels.limit(0))).collect()} == {0}
