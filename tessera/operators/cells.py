@@ -17,8 +17,8 @@ from pyspark.sql.window import Window
 CELL = ["row_key", "family", "qualifier"]
 VERSIONED = CELL + ["version"]
 COLUMNS = VERSIONED + ["value"]
-INT_PATTERN = r"^[+-]?[0-9]+$"
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+INT_PATTERN = r"^[+-]?[0-9]+\z"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 
 OPS = {"<": operator.lt, "<=": operator.le, "=": operator.eq, "==": operator.eq,
        "!=": operator.ne, "<>": operator.ne, ">=": operator.ge, ">": operator.gt}
@@ -122,6 +122,38 @@ def apply_increments(store: DataFrame, increments: DataFrame) -> DataFrame:
     return joined.select(*CELL, (F.coalesce("_v", F.lit(0)) + F.col("_d")).cast("bigint").alias("value"))
 
 
+def apply_batch(store: DataFrame, mutations: DataFrame, max_versions: dict[str, int], default_max: int = 3) -> DataFrame:
+    """The store after all mutations, applied to each cell one by one in order of version (at
+    one version puts first, then increments, then deletes), as a fold over the cell's own rows.
+
+    Of several puts at one version the largest value stays. An increment adds to the newest
+    value, or to 0, at its own or the newest version, whichever is later. A delete takes the
+    newest version away. In the end a cell keeps its newest ``max_versions[family]`` versions."""
+    place = F.when(F.col("op") == "put", 0).when(F.col("op") == "increment", 1).when(F.col("op") == "delete", 2)
+    changes = mutations.select(*COLUMNS, place.alias("op")).where(F.col("op").isNotNull() & F.col("version").isNotNull())
+    rows = store.select(*COLUMNS, F.lit(None).cast("int").alias("op")).unionByName(changes)
+    cells = rows.groupBy(*CELL).agg(
+        F.collect_set(F.when(F.col("op").isNull(), F.struct("version", "value"))).alias("kept"),
+        F.sort_array(F.collect_set(F.when(F.col("op").isNotNull(), F.struct("version", "op", "value")))).alias("changes"))
+
+    def whole(value: Column) -> Column:
+        return F.when(F.trim(value).rlike(INT_PATTERN), F.trim(value).try_cast("decimal(38,0)"))
+
+    def step(kept: Column, change: Column) -> Column:
+        newest, added = F.array_max(kept), whole(change["value"])
+        adds = change["op"] == 1
+        total = (F.coalesce(whole(newest["value"]), F.lit(0).cast("decimal(38,0)")) + added).cast("string")
+        at = F.when(adds, F.greatest(change["version"], newest["version"])).otherwise(change["version"])
+        put = F.struct(at.alias("version"), F.when(adds, total).otherwise(change["value"]).alias("value"))
+        return (F.when(change["op"] == 2, F.filter(kept, lambda c: c["version"] != newest["version"]))
+                .when(adds & added.isNull(), kept)
+                .otherwise(F.concat(F.filter(kept, lambda c: c["version"] != at), F.array(put))))
+
+    limit = F.coalesce(F.create_map(*[F.lit(x) for pair in max_versions.items() for x in pair])[F.col("family")], F.lit(default_max))
+    result = F.slice(F.sort_array(F.aggregate("changes", F.col("kept"), step), asc=False), F.lit(1), limit)
+    return cells.select(*CELL, F.explode(result).alias("c")).select(*CELL, "c.version", "c.value")
+
+
 def version_history(cells: DataFrame, n: int) -> DataFrame:
     """Each cell's ``n`` newest versions with rank 1 for the newest."""
     w = Window.partitionBy(*CELL).orderBy(F.desc("version"))

@@ -115,7 +115,12 @@ def cells_apply_increments(spark: SparkSession, base: str) -> DataFrame:
     return C.apply_increments(store(spark, base), mutations(spark, base, "increment"))
 
 
-CELLS_GET_ROWS_SQL = CURRENT_CTE + "SELECT * FROM cur WHERE row_key IN (SELECT row_key FROM cell_mutations)"
+def cells_apply_batch(spark: SparkSession, base: str, max_versions: dict[str, int] | None = None) -> DataFrame:
+    """The store after the whole mixed batch of puts, increments and deletes, in version order."""
+    return C.apply_batch(read_table(spark, base, "wide_cells"), read_table(spark, base, "cell_mutations"), max_versions or MAX_VERSIONS)
+
+
+CELLS_GET_ROWS_SQL =CURRENT_CTE + "SELECT * FROM cur WHERE row_key IN (SELECT row_key FROM cell_mutations)"
 
 
 def cells_get_rows(spark: SparkSession, base: str, keys: list[str] | None = None) -> DataFrame:

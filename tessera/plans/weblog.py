@@ -16,7 +16,7 @@ from tessera.operators.layout import write_per_key
 from tessera.session import read_table, run_dir
 from tessera.sources.tables import read_back, write_partitioned
 
-ACCESS_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+ACCESS_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
 def access_log(spark: SparkSession, base: str, days: list[str] | None = None) -> DataFrame:

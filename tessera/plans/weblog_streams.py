@@ -85,24 +85,26 @@ def url_hits_24h_sliding(spark: SparkSession, base: str, window_seconds: int = 8
 URL_HITS_KEYED_STATE_SQL = "SELECT url, count(*) AS cnts FROM access_log WHERE url IS NOT NULL GROUP BY url"
 
 
-def _count_hits(key, batches, state):
-    """Per-URL state update: the stored count plus this batch's rows."""
-    seen = state.get[0] if state.exists else 0
-    for pdf in batches:
-        seen += len(pdf)
-    state.update((seen,))
-    yield pd.DataFrame({"url": [key[0]], "cnts": [seen]})
-
-
 def url_hits_keyed_state(spark: SparkSession, base: str, max_files: int | None = None,
                          target: str | None = None) -> DataFrame:
     """Running hit count per URL kept as explicit per-key state (never expiring) in the
     stream's checkpoint; each micro-batch stores the counts it changed under its batch id.
-    Rows are reduced to (url) before the state step, so only one column crosses to Python."""
+    Each task counts its own rows before the shuffle, so a busy URL reaches its state as a few
+    partial counts."""
+    def count_rows(batches):
+        for pdf in batches:
+            counts = pdf["url"].value_counts()
+            yield pd.DataFrame({"url": counts.index, "n": counts.to_numpy()})
+
+    def add_to_state(key, batches, state):
+        seen = (state.get[0] if state.exists else 0) + sum(int(pdf["n"].sum()) for pdf in batches)
+        state.update((seen,))
+        yield pd.DataFrame({"url": [key[0]], "cnts": [seen]})
+
     target = target or run_dir(spark, "url_hits_keyed_state")
     log = table_stream(spark, table_path(base, "access_log"), max_files).select("url").where(F.col("url").isNotNull())
-    counts = log.groupBy("url").applyInPandasWithState(
-        _count_hits, "url string, cnts long", "cnts long", "update", GroupStateTimeout.NoTimeout)
+    counts = log.mapInPandas(count_rows, "url string, n long").groupBy("url").applyInPandasWithState(
+        add_to_state, "url string, cnts long", "cnts long", "update", GroupStateTimeout.NoTimeout)
     run_until_done(counts.writeStream.outputMode("update").foreachBatch(keyed_upserts(f"{target}/counts")),
                    f"{target}/checkpoint")
     return latest_per_key(spark, f"{target}/counts", ["url"], "url string, cnts long")

@@ -24,6 +24,17 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
+def last_version(spark: SparkSession, root: str) -> int | None:
+    """The newest completely written folder ``v=<number>`` under ``root``, None without one."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(root)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(p):
+        return None
+    names = [s.getPath().getName() for s in fs.listStatus(p)]
+    return max((int(n[2:]) for n in names if n.startswith("v=") and path_exists(spark, f"{root}/{n}/_SUCCESS")), default=None)
+
+
 def table_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None,
                  fmt: str = "parquet") -> DataFrame:
     """A stream of the rows of the table at ``path``: every file already there and every
@@ -40,20 +51,6 @@ def table_stream(spark: SparkSession, path: str, max_files_per_trigger: int | No
     return reader.load(path)
 
 
-def dedupe_records(stream: DataFrame, keys: list[str], horizon: str | None = None,
-                   time_col: str = "timestamp") -> DataFrame:
-    """Drops redelivered records (equal ``keys``) from a stream.
-
-    Without ``horizon`` every key seen is kept in the state store, so the result is exact
-    however records are batched; use the RocksDB state store provider to keep that state on
-    disk. With ``horizon`` (e.g. ``"7 days"``) keys are forgotten once the watermark on
-    ``time_col`` passes them, which bounds the state but drops records that arrive later
-    than the horizon behind the newest one; use it only for time-ordered sources."""
-    if horizon is None:
-        return stream.dropDuplicates(keys)
-    return stream.withWatermark(time_col, horizon).dropDuplicatesWithinWatermark(keys)
-
-
 def kafka_stream(spark: SparkSession, servers: str, topics: str, starting_offsets: str = "earliest",
                  max_offsets_per_trigger: int | None = None) -> DataFrame:
     """Records of Kafka ``topics`` (comma-separated) with the columns every topic job
