@@ -15,6 +15,7 @@ from pyspark.sql.window import Window
 from tessera.operators.layout import write_per_key
 from tessera.session import read_table, run_dir
 from tessera.sources.tables import read_back, write_partitioned
+from tessera.streaming.sources import last_version
 
 ACCESS_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
@@ -205,36 +206,54 @@ def merge_history(history: DataFrame | None, new: DataFrame) -> DataFrame:
     return merged.groupBy("uid").agg(F.min("first_day").alias("first_day"))
 
 
+NEW_USERS_SCHEMA = "uid string, ip string, first_access string, url string, day string"
+
+
+def known_users(spark: SparkSession, history: str) -> DataFrame | None:
+    """The newest version of the history table, None before the first."""
+    version = last_version(spark, history)
+    return None if version is None else spark.read.parquet(f"{history}/v={version}")
+
+
+def extend_history(spark: SparkSession, history: str, new: DataFrame) -> DataFrame:
+    """Merges (uid, day) rows into the history as its next version; older ones stay readable."""
+    version = last_version(spark, history)
+    path = f"{history}/v={0 if version is None else version + 1}"
+    merge_history(known_users(spark, history), new).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 def daily_new_users(spark: SparkSession, base: str, days: list[str] | None = None,
                     target: str | None = None) -> DataFrame:
-    """New users of every day at once, written as day partitions of the new-user table
-    (overwriting those days), after which the user history is extended with them."""
+    """New users of each day, written as day partitions of the new-user table, after which the
+    user history is extended with them.
+
+    Without a history under ``target``, all days up to the last one asked for are computed at
+    once. With one, only the ``days`` themselves and the history are read."""
     log = access_log(spark, base)
-    fresh = new_users(log)
-    if days is not None:
-        fresh = fresh.where(F.col("day").isin(list(days)))
     target = target or run_dir(spark, "daily_new_users")
-    write_partitioned(fresh.select("uid", "ip", "first_access", "url", "day"), f"{target}/new_users", ["day"],
-                      computed=days)
-    stored = read_back(spark, f"{target}/new_users", "uid string, ip string, first_access string, url string, day string")
-    merge_history(None, stored).write.mode("overwrite").parquet(f"{target}/history")
+    if days is not None and last_version(spark, f"{target}/history") is not None:
+        stored = run_new_users_by_day(spark, log, days, target)
+    else:
+        fresh = new_users(log if days is None else log.where(F.col("day") <= max(days)))
+        write_partitioned(fresh.select("uid", "ip", "first_access", "url", "day"), f"{target}/new_users", ["day"], computed=days)
+        stored = read_back(spark, f"{target}/new_users", NEW_USERS_SCHEMA)
+        extend_history(spark, f"{target}/history", stored)
+    if days is not None:
+        stored = stored.where(F.col("day").isin(list(days)))
     return stored.select("day", "uid", "ip", "first_access", "url")
 
 
 def run_new_users_by_day(spark: SparkSession, log: DataFrame, days: list[str], target: str) -> DataFrame:
     """The incremental form: days in order, each writing its new-user partition and then
     the history version that includes it. Returns all new-user partitions written."""
-    history = None
-    for i, day in enumerate(sorted(days)):
-        fresh = new_users_for_day(log, day, history)
+    for day in sorted(days):
+        fresh = new_users_for_day(log, day, known_users(spark, f"{target}/history"))
         write_partitioned(fresh.select("uid", "ip", "first_access", "url", "day"), f"{target}/new_users", ["day"],
                           computed=[day])
-        day_rows = read_back(spark, f"{target}/new_users",
-                             "uid string, ip string, first_access string, url string, day string").where(F.col("day") == day)
-        merged = merge_history(history, day_rows)
-        merged.write.mode("overwrite").parquet(f"{target}/history/v={i}")
-        history = spark.read.parquet(f"{target}/history/v={i}")
-    return read_back(spark, f"{target}/new_users", "uid string, ip string, first_access string, url string, day string")
+        stored = read_back(spark, f"{target}/new_users", NEW_USERS_SCHEMA)
+        extend_history(spark, f"{target}/history", stored.where(F.col("day") == day))
+    return read_back(spark, f"{target}/new_users", NEW_USERS_SCHEMA)
 
 
 USER_HISTORY_MERGE_SQL = """
@@ -242,16 +261,12 @@ SELECT uid, min(day) AS first_day FROM access_log WHERE uid IS NOT NULL GROUP BY
 """
 
 
-def user_history_merge(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
-    """The known-user table (uid, first_day): per-day distinct users merged into the
-    history keyed by uid, keeping the earliest day. Merging is a keyed min, so replaying
-    days leaves the table unchanged; all days are merged in one pass."""
-    log = access_log(spark, base).where(F.col("uid").isNotNull())
-    day_users = log.select("uid", "day").distinct()
-    history = merge_history(None, day_users)
-    target = target or run_dir(spark, "user_history_merge")
-    history.write.mode("overwrite").parquet(target)
-    return spark.read.parquet(target)
+def user_history_merge(spark: SparkSession, base: str, days: list[str] | None = None, target: str | None = None) -> DataFrame:
+    """The known-user table (uid, first_day) after merging the users of ``days`` (default: all)
+    into the one under ``target``, keyed by uid, keeping the earliest day. Only those days are
+    read. Replaying days leaves the table unchanged."""
+    log = access_log(spark, base, days).where(F.col("uid").isNotNull())
+    return extend_history(spark, target or run_dir(spark, "user_history_merge"), log.select("uid", "day"))
 
 
 # ---------------------------------------------------------------- teachers per subject

@@ -35,57 +35,13 @@ def keyed_upserts(target: str) -> Callable[[DataFrame, int], None]:
     return sink
 
 
-def _latest(df: DataFrame, keys: list[str]) -> DataFrame:
-    values = [c for c in df.columns if c not in keys and c != "batch_id"]
-    latest = df.groupBy(*keys).agg(F.max_by(F.struct(*values, "batch_id"), "batch_id").alias("_v"))
-    return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values], F.col("_v.batch_id").alias("batch_id"))
-
-
-def _snapshot_root(target: str) -> str:
-    # A folder starting with "_" is skipped when Spark lists the batch folders of ``target``.
-    return f"{target}/_compacted"
-
-
-def _newest_snapshot(spark: SparkSession, target: str) -> int | None:
-    root = _snapshot_root(target)
-    if not path_exists(spark, root):
-        return None
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(root)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    done = [int(st.getPath().getName().split("=", 1)[1]) for st in fs.listStatus(p)
-            if st.getPath().getName().startswith("upto=") and fs.exists(jvm.org.apache.hadoop.fs.Path(
-                f"{st.getPath().toString()}/_SUCCESS"))]
-    return max(done) if done else None
-
-
 def latest_per_key(spark: SparkSession, target: str, keys: list[str], schema: str) -> DataFrame:
     """The current value of every key written by ``keyed_upserts``: the row from the
-    largest batch id holding that key. When a compacted snapshot exists, only it and the
-    batches after it are read."""
-    batches = spark.read.schema(f"{schema}, batch_id long").option("basePath", target).parquet(target)
-    upto = _newest_snapshot(spark, target)
-    if upto is not None:
-        snapshot = spark.read.schema(f"{schema}, batch_id long").parquet(f"{_snapshot_root(target)}/upto={upto}")
-        batches = snapshot.unionByName(batches.where(F.col("batch_id") > upto))
-    return _latest(batches, keys).drop("batch_id")
-
-
-def compact_keyed_upserts(spark: SparkSession, target: str, keys: list[str], schema: str) -> int | None:
-    """Writes the latest row per key over all batches so far into a snapshot folder named
-    after the largest batch id it covers, so later reads skip the older batch folders.
-    Nothing is deleted. Returns that batch id (None when there is nothing to compact)."""
-    batches = spark.read.schema(f"{schema}, batch_id long").option("basePath", target).parquet(target)
-    upto = batches.agg(F.max("batch_id")).first()[0]
-    if upto is None:
-        return None
-    prev = _newest_snapshot(spark, target)
-    if prev is not None:
-        snapshot = spark.read.schema(f"{schema}, batch_id long").parquet(f"{_snapshot_root(target)}/upto={prev}")
-        batches = snapshot.unionByName(batches.where(F.col("batch_id") > prev))
-    current = _latest(batches.where(F.col("batch_id") <= upto), keys)
-    current.write.mode("overwrite").parquet(f"{_snapshot_root(target)}/upto={upto}")
-    return int(upto)
+    largest batch id holding that key."""
+    batches = read_deltas(spark, target, schema)
+    values = [c for c in batches.columns if c not in keys and c != "batch_id"]
+    latest = batches.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("_v"))
+    return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
 
 
 def batch_deltas(target: str, summarize: Callable[[DataFrame], DataFrame]) -> Callable[[DataFrame, int], None]:
@@ -98,31 +54,8 @@ def batch_deltas(target: str, summarize: Callable[[DataFrame], DataFrame]) -> Ca
 
 
 def read_deltas(spark: SparkSession, target: str, schema: str) -> DataFrame:
-    """All stored deltas with their batch id. When ``compact_deltas`` has written a
-    snapshot, it stands in for the batches it covers (as one pre-aggregated delta)."""
-    df = spark.read.schema(f"{schema}, batch_id long").option("basePath", target).parquet(target)
-    upto = _newest_snapshot(spark, target)
-    if upto is None:
-        return df
-    snapshot = spark.read.schema(f"{schema}, batch_id long").parquet(f"{_snapshot_root(target)}/upto={upto}")
-    return snapshot.unionByName(df.where(F.col("batch_id") > upto))
-
-
-def compact_deltas(spark: SparkSession, target: str, schema: str, keys: list[str], merge: dict[str, str]) -> int | None:
-    """Merges all deltas so far into one snapshot per key (``merge`` maps each value
-    column to ``sum``, ``max`` or ``min``, the way the reader re-aggregates them), named after
-    the largest batch id it covers. Nothing is deleted. Only for deltas whose batch identity
-    is not part of the result."""
-    deltas = read_deltas(spark, target, schema)
-    upto = deltas.agg(F.max("batch_id")).first()[0]
-    if upto is None:
-        return None
-    fns = {"sum": F.sum, "max": F.max, "min": F.min}
-    merged = deltas.where(F.col("batch_id") <= upto).groupBy(*keys).agg(
-        *[fns[how](c).alias(c) for c, how in merge.items()])
-    merged.withColumn("batch_id", F.lit(upto).cast("long")).write.mode("overwrite").parquet(
-        f"{_snapshot_root(target)}/upto={upto}")
-    return int(upto)
+    """All stored deltas with their batch id."""
+    return spark.read.schema(f"{schema}, batch_id long").option("basePath", target).parquet(target)
 
 
 class VersionedTotals:

@@ -1,6 +1,3 @@
-
-from pyspark.sql import functions as F
-
 from tessera.streaming.offsets import ConsumedOffsets
 from tessera.streaming.sinks import VersionedTotals, keyed_upserts, latest_per_key
 
@@ -38,31 +35,3 @@ def test_consumed_offsets_drop_redeliveries(spark, tmp_path):
     consumed.commit(consumed.unseen(b1, 1), 1)  # replay of batch 1
     spans = {(r.partition, r.lo, r.hi) for r in consumed.current().collect()}
     assert spans == {(0, 0, 2), (1, 7, 7), (1, 9, 9)}
-
-
-def test_compacted_upserts_read_the_same(spark, tmp_path):
-    from tessera.streaming.sinks import compact_keyed_upserts
-    target = str(tmp_path / "c")
-    sink = keyed_upserts(target)
-    sink(spark.createDataFrame([("a", 1), ("b", 1)], "k string, n long"), 0)
-    sink(spark.createDataFrame([("a", 2)], "k string, n long"), 1)
-    assert compact_keyed_upserts(spark, target, ["k"], "k string, n long") == 1
-    sink(spark.createDataFrame([("b", 5), ("c", 1)], "k string, n long"), 2)
-    got = latest_per_key(spark, target, ["k"], "k string, n long")
-    assert {r.k: r.n for r in got.collect()} == {"a": 2, "b": 5, "c": 1}
-    assert compact_keyed_upserts(spark, target, ["k"], "k string, n long") == 2
-    sink(spark.createDataFrame([("a", 9)], "k string, n long"), 3)
-    got = latest_per_key(spark, target, ["k"], "k string, n long")
-    assert {r.k: r.n for r in got.collect()} == {"a": 9, "b": 5, "c": 1}
-
-
-def test_compacted_deltas_sum_the_same(spark, tmp_path):
-    from tessera.streaming.sinks import compact_deltas, read_deltas, write_batch
-    target = str(tmp_path / "d")
-    schema = "w string, n long, m double"
-    write_batch(spark.createDataFrame([("x", 1, 2.0), ("y", 2, 1.0)], schema), target, 0)
-    write_batch(spark.createDataFrame([("x", 3, 5.0)], schema), target, 1)
-    assert compact_deltas(spark, target, schema, ["w"], {"n": "sum", "m": "max"}) == 1
-    write_batch(spark.createDataFrame([("x", 1, 1.0), ("z", 4, 4.0)], schema), target, 2)
-    totals = read_deltas(spark, target, schema).groupBy("w").agg(F.sum("n").alias("n"), F.max("m").alias("m"))
-    assert {r.w: (r.n, r.m) for r in totals.collect()} == {"x": (5, 5.0), "y": (2, 1.0), "z": (4, 4.0)}

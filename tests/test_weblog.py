@@ -55,8 +55,21 @@ def test_daily_new_users_matches_sql_and_day_by_day(spark, base, duck, tmp_path)
     assert rows_of_spark(stepwise.select("day", "uid", "ip", "first_access", "url")) == rows_of_spark(expected)
 
 
-def test_user_history_matches_sql(spark, base, duck):
+def test_new_users_of_later_days_go_on_from_the_history(spark, small_base, tmp_path):
+    days = sorted(r.day for r in weblog.access_log(spark, small_base).select("day").distinct().collect())
+    target = str(tmp_path / "nu")
+    weblog.daily_new_users(spark, small_base, days[:3], target)
+    later = weblog.daily_new_users(spark, small_base, days[3:5], target)
+    want = weblog.daily_new_users(spark, small_base).where(F.col("day").isin(days[3:5]))
+    assert rows_of_spark(later) == rows_of_spark(want)
+
+
+def test_user_history_matches_sql(spark, base, duck, tmp_path):
     assert_same_rows(weblog.user_history_merge(spark, base), duck, weblog.USER_HISTORY_MERGE_SQL)
+    days = sorted(r.day for r in weblog.access_log(spark, base).select("day").distinct().collect())
+    for part in (days[5:], days[:5], days[3:9]):  # out of order, and some twice
+        merged = weblog.user_history_merge(spark, base, part, str(tmp_path / "history"))
+    assert_same_rows(merged, duck, weblog.USER_HISTORY_MERGE_SQL)
 
 
 def test_top_teacher_matches_sql(spark, base, duck):
