@@ -125,14 +125,19 @@ def judge_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
 
 def keep_good_documents(docs: DataFrame, text_col: str = "text", host_col: str = "source") -> DataFrame:
-    """The rows of ``docs`` that pass both the document and the host rules, all columns. Only
-    host names and rates are moved between tasks; texts stay where they are read."""
+    """The rows of ``docs`` that pass both the document and the host rules, all columns.
+
+    The document rules, by far the costliest step, run once: their verdicts are stored beside the
+    rows that pass, and host rates then read nothing but hosts and verdicts."""
     spark, folder = docs.sparkSession, run_dir(docs.sparkSession, "quality_filter")
     failed = let(words(F.col(text_col)), lambda w: fails(F.size(w).cast("bigint"), repeated_words(w)))
-    judged = docs.select(F.col(host_col).alias("host"), failed.alias("failed"))
-    host_rates(judged, "host", "failed").where(F.col("rate") > MAX_HOST_RATE).select("host").write.parquet(folder)
-    rejected = spark.read.parquet(folder)
-    return docs.where(~failed).join(rejected, docs[host_col] == rejected["host"], "left_anti")
+    row = F.struct(*[F.col(f"`{c}`") for c in docs.columns])
+    (docs.select(F.col(host_col).alias("host"), failed.alias("failed"), row.alias("row"))
+     .withColumn("row", F.when(~F.col("failed"), F.col("row"))).write.parquet(f"{folder}/judged"))
+    judged = spark.read.parquet(f"{folder}/judged")
+    host_rates(judged, "host", "failed").where(F.col("rate") > MAX_HOST_RATE).select("host").write.parquet(f"{folder}/rejected")
+    rejected = spark.read.parquet(f"{folder}/rejected")
+    return judged.where(~F.col("failed")).join(rejected, "host", "left_anti").select("row.*")
 
 
 def corpus_quality(spark, base: str) -> DataFrame:
