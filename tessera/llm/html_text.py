@@ -26,6 +26,7 @@ from tessera.session import read_table
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 HIDDEN = frozenset("script style noscript template title svg math iframe object select textarea button".split())
+RAW = frozenset("script style title textarea iframe".split())  # hidden too; a "<" in them starts no tag
 INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em embed font i img input ins kbd label mark q s samp "
                    "small span strike strong sub sup time tt u var wbr".split())
 CLOSES = {  # an opening tag ends these elements when they are still open
@@ -52,6 +53,8 @@ _TOKEN = re.compile(r"[a-z]+")
 _CAMEL = re.compile("([a-z])([A-Z])")
 _NAMING = re.compile(r"""(?:^|\s)(?:class|id|role|itemprop|aria-label)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>""", re.S)
+_SCRIPT = re.compile(r"<!--|-->|<(/?)script(?=[\s/>])", re.I)
+_RAW_END = {tag: re.compile(rf"</{tag}(?=[\s/>])", re.I) for tag in RAW}
 
 
 class Node:
@@ -73,6 +76,28 @@ def _attribute_words(attributes: str) -> frozenset[str]:
     return frozenset(_TOKEN.findall(_CAMEL.sub(r"\1 \2", values).lower()))
 
 
+def _raw_end(html: str, tag: str, at: int) -> int:
+    """Where the raw text that starts at ``at`` is over, its end tag included; the page's end if it has none.
+
+    Within ``<!--`` a script may hold a whole script element, whose end tag doesn't end it."""
+    found = _RAW_END[tag].search(html, at)
+    if tag == "script" and found and html.find("<!--", at, found.start()) >= 0:
+        comment = inner = False
+        while found := _SCRIPT.search(html, at):
+            at = found.end()
+            if found[0] == "<!--":
+                comment, at = True, at - 2  # "<!-->" is a whole comment
+            elif found[0] == "-->":
+                comment = inner = False
+            elif not found[1]:
+                inner = comment
+            elif inner:
+                inner = False
+            else:
+                break
+    return html.find(">", found.end()) + 1 or len(html) if found else len(html)
+
+
 def page_tree(html: str) -> list[Node]:
     """The visible nodes of a page, parents first, with the sums over their subtrees.
 
@@ -86,7 +111,7 @@ def page_tree(html: str) -> list[Node]:
             nodes.append(Node("#text", frozenset(), at, unescape(text) if "&" in text else text, block, at.main))
 
     hidden_until = None
-    for found in _MARKUP.finditer(html):
+    while found := _MARKUP.search(html, end):
         if found.start() > end and hidden_until is None:
             add_text(html[end:found.start()])
         closing, tag, attributes = found.groups()
@@ -94,6 +119,9 @@ def page_tree(html: str) -> list[Node]:
             end = found.end()
             continue
         tag = tag.lower()
+        if tag in RAW and not closing and not attributes.endswith("/") and hidden_until != "svg" and hidden_until != "math":
+            end = _raw_end(html, tag, found.end())
+            continue
         if hidden_until is not None:  # nothing inside counts but the end
             end = found.end()
             if closing and tag == hidden_until:

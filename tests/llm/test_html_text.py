@@ -35,6 +35,17 @@ def test_blocks_and_markup():
     assert main_texts([html], fitted_trees()) == ["A & B\none two three four five\nsix <p>\na\nb\ntail 1 < 2"]
 
 
+def test_scripts_end_at_their_own_end_tag():
+    article = "<article><h1>Title</h1><p>" + "one two three four " * 9 + "</p></article>"
+    text = "Title\n" + " ".join(["one two three four"] * 9)
+    for hidden in ("<script>for(i=0;i<n;i++){f(i)}</script>", "<script><!-- f()</SCRIPT >", "<style>/* a<b ' */</style>",
+                   "<script>a = '</scripts>' + \"<b title='\"</script>", "<title>a <b and 'c</title>", "<textarea>i<n <!-- </textarea>",
+                   "<script><!-- w('<script>f()</script>') --></script>", "<script><!--> w('<script>')</script>",
+                   "<template><script>i<n</script></template>", "<svg><title>a</svg>"):
+        assert main_texts([f"<body>{hidden}{article}</body>"], fitted_trees()) == [text], hidden
+    assert main_texts([f"<body>{article}<script>i<n"], fitted_trees()) == [text]
+
+
 def test_odd_rows(spark):
     rows = [(1, None, None, 1), (2, "u", "", 1), (3, "u", "<p", 1), (4, "u", "<html></html>", 1), (5, "u", "</p></div><!-- open", 1)]
     pages = spark.createDataFrame(rows, "page_id bigint, url string, html string, text int")
