@@ -116,6 +116,18 @@ def test_ip_sql_function_agrees_with_join(spark, base):
         assert r.p == joined[r.ip]
 
 
+def test_ip_lookup_takes_rule_tables_of_any_size(spark, tmp_path):
+    n = 1_000_001
+    spark.range(n).select((F.col("id") * 4).alias("ip_lo"), (F.col("id") * 4 + 2).alias("ip_hi"), F.concat(F.lit("p"), "id").alias("province")) \
+        .write.parquet(str(tmp_path / "ip_rules.parquet"))
+    spark.createDataFrame([("0.0.0.5",), ("0.0.0.7",), ("0.61.9.2",), ("x",)], "ip string").write.parquet(str(tmp_path / "access_log.parquet"))
+    lookup = geo.ip_province_lookup(spark, str(tmp_path), default="none", function_name="province_of_many")
+    expected = {"0.0.0.5": "p1", "0.0.0.7": "none", "0.61.9.2": f"p{(61 * 65536 + 9 * 256 + 2) // 4}", "x": "none"}
+    found = lookup.selectExpr("ip", "province", "province_of_many(ip) AS p")
+    assert {r.ip: (r.province, r.p) for r in found.collect()} == {ip: (p, p) for ip, p in expected.items()}
+    assert "NestedLoop" not in found._jdf.queryExecution().toString()
+
+
 def test_ip_number_examples(spark):
     df = spark.createDataFrame([("10.0.0.1",), ("256.1.1.1",), ("",), ("1.2.3",), (" 1.2.3.4",), ("1.2.3.4.5",)], "ip string")
     from tessera.functions.ip import ip_number
