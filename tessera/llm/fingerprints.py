@@ -4,13 +4,15 @@ Every term of a text votes with its number of occurrences on each bit of the fin
 it where the term's hash has the bit, against it elsewhere. The share of bits on which two
 fingerprints agree then tells the angle between the two texts' term vectors.
 
-Two fingerprints within ``radius`` bits agree on at least one of ``radius + 1`` blocks. There
-is a table per block, in which the fingerprints are keyed by that block as if it were permuted
-to the front; looking a fingerprint up in all tables finds all its neighbours.
+Two fingerprints within ``radius`` bits differ in at most ``radius // BLOCKS`` bits of at least
+one of BLOCKS blocks. There is a table per block, in which the fingerprints are keyed by that block
+as if it were permuted to the front; looking a fingerprint up in all tables, under its own block and
+under every block so few bits away, finds all its neighbours.
 """
 
 from __future__ import annotations
 
+from itertools import combinations
 from math import pi
 
 import numpy as np
@@ -22,7 +24,8 @@ from tessera.llm.wordhash import scramble, shingle_hashes, text_slices, word_has
 
 BITS = 256
 TERM_WORDS = 2  # a term is so many words in a row
-RADIUS = 8
+BLOCKS = 9  # long enough that few unrelated fingerprints meet in a table
+RADIUS = 26  # copies of 100 words and more with one word in a hundred replaced: 99 % lie within it
 
 _BIT_OF_BYTE = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).astype(np.float64) * 2 - 1
 
@@ -61,13 +64,17 @@ def fingerprints(docs: DataFrame, columns: dict[str, str], id_col: str = "doc_id
 
 
 def _words(fp: Column) -> list[Column]:
-    """The fingerprint's bits as numbers of 32 bits."""
-    return [F.conv(F.substring(fp, 1 + 8 * i, 8), 16, 10).cast("bigint") for i in range(BITS // 32)]
+    """The fingerprint's bits as numbers of 64 bits."""
+    return [F.conv(F.substring(fp, 1 + 16 * i, 16), 16, -10).cast("bigint") for i in range(BITS // 64)]
+
+
+def _differing(a: list[Column], b: list[Column]) -> Column:
+    return sum((F.bit_count(x.bitwiseXOR(y)) for x, y in zip(a, b, strict=True)), F.lit(0))
 
 
 def distance(a: Column, b: Column) -> Column:
     """Bits on which two fingerprints differ."""
-    return sum((F.bit_count(x.bitwiseXOR(y)) for x, y in zip(_words(a), _words(b), strict=True)), F.lit(0))
+    return _differing(_words(a), _words(b))
 
 
 def likeness(a: Column, b: Column) -> Column:
@@ -79,16 +86,26 @@ def within_radius(queries: DataFrame, table: DataFrame, column: str = "fingerpri
     """(a, b, distance): every fingerprint of ``queries`` with every one of ``table`` at most
     ``radius`` bits away, itself included. Both are taken as distinct non-null fingerprints,
     so copies meet once, and how many can lie near one is bounded by the radius."""
-    digits, blocks = BITS // 4, radius + 1
-    cuts = [digits * i // blocks for i in range(blocks + 1)]
-
-    def keyed(df: DataFrame, name: str) -> DataFrame:
-        fp = F.col(name)
-        keys = F.array(*[F.concat(F.lit(f"{i}:"), F.substring(fp, cuts[i] + 1, cuts[i + 1] - cuts[i])) for i in range(blocks)])
-        return df.select(F.col(column).alias(name)).where(fp.isNotNull()).distinct().select(name, F.explode(keys).alias("key"))
-
-    met = keyed(queries, "a").join(keyed(table, "b"), "key").withColumn("distance", distance(F.col("a"), F.col("b")))
-    return met.where(F.col("distance") <= radius).select("a", "b", "distance").distinct()
+    cuts = [BITS // 4 * i // BLOCKS for i in range(BLOCKS + 1)]  # in hex digits
+
+    def keyed(df: DataFrame, name: str, flips: int) -> DataFrame:
+        """The fingerprint as numbers, under each block with every choice of up to ``flips`` bits flipped."""
+        fp, numbers, blocks, choices = F.col(column), [f"{name}{i}" for i in range(BITS // 64)], [], []
+        for i, (start, end) in enumerate(zip(cuts, cuts[1:])):
+            blocks.append(F.conv(F.substring(fp, start + 1, end - start), 16, 10).cast("bigint") + F.lit(i << 32))
+            masks = [sum(1 << b for b in bits) for n in range(flips + 1) for bits in combinations(range(4 * (end - start)), n)]
+            choices.append(F.split(F.lit(" ".join(map(str, masks))), " ").cast("array<bigint>"))
+        rows = df.select(column).where(fp.isNotNull()).distinct().select(
+            *[w.alias(n) for w, n in zip(_words(fp), numbers, strict=True)], F.posexplode(F.array(*blocks)).alias("place", "key"))
+        if flips:
+            rows = rows.withColumn("mask", F.explode(F.array(*choices)[F.col("place")])).withColumn("key", F.col("key").bitwiseXOR(F.col("mask")))
+        return rows.select(*numbers, "key")
+
+    a, b = ([F.col(f"{name}{i}") for i in range(BITS // 64)] for name in "ab")
+    # merged, since the flipped keys are far more than the size that Spark expects of them
+    met = keyed(queries, "a", radius // BLOCKS).hint("merge").join(keyed(table, "b", 0), "key").where(_differing(a, b) <= radius)
+    text = [F.concat(*[F.lpad(F.lower(F.hex(w)), 16, "0") for w in words]).alias(name) for name, words in (("a", a), ("b", b))]
+    return met.select(*a, *b).distinct().select(*text, _differing(a, b).alias("distance"))
 
 
 def near_counts(prints: DataFrame, queried: Column, column: str = "fingerprint", radius: int = RADIUS) -> DataFrame:

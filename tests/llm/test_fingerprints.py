@@ -4,7 +4,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from tessera.llm.fingerprints import BITS, distance, fingerprints, likeness, near_counts, within_radius
+from tessera.llm.fingerprints import BITS, RADIUS, distance, fingerprints, likeness, near_counts, within_radius
 
 
 def flipped(rng, fp, bits):
@@ -17,16 +17,31 @@ def flipped(rng, fp, bits):
 def test_search_finds_all_within_the_radius(spark):
     rng = random.Random(4)
     prints = [f"{rng.getrandbits(BITS):0{BITS // 4}x}" for _ in range(30)]
-    prints += [flipped(rng, p, rng.randrange(14)) for p in prints for _ in range(12)]
+    prints += [flipped(rng, p, rng.randrange(bits)) for p in prints for bits in [14] * 12 + [36] * 12]
     df = spark.createDataFrame([(i, p, 1) for i, p in enumerate([*prints, prints[0], None])], "doc_id int, fingerprint string, key int")
-    near = {(a, b): bin(int(a, 16) ^ int(b, 16)).count("1") for a in prints for b in prints}
-    near = {k: v for k, v in near.items() if v <= 8}
-    assert {(r["a"], r["b"]): r["distance"] for r in within_radius(df, df).collect()} == near
+    apart = {(a, b): bin(int(a, 16) ^ int(b, 16)).count("1") for a in prints for b in prints}
+    for radius in (8, 20, RADIUS):
+        near = {k: v for k, v in apart.items() if v <= radius}
+        assert {(r["a"], r["b"]): r["distance"] for r in within_radius(df, df, radius=radius).collect()} == near
     counts = {r["fingerprint"]: r["n_near"] for r in near_counts(df, F.col("doc_id") % 10 == 0).collect()}
     rows = [*prints, prints[0]]
     assert counts == {p: sum((p, q) in near for q in rows) for p in rows[::10]}
 
 
+def test_lightly_edited_copies_are_near(spark):
+    rng = random.Random(6)
+    rows = []
+    for i in range(60):
+        words = [f"w{rng.randrange(5000)}" for _ in range(rng.choice([100, 400, 1500]))]
+        edited = list(words)
+        for at in rng.sample(range(len(words)), len(words) // 100):
+            edited[at] = f"x{rng.randrange(5000)}"
+        rows += [(2 * i, " ".join(words)), (2 * i + 1, " ".join(edited))]
+    prints = fingerprints(spark.createDataFrame(rows, "doc_id int, text string"), {"text": "fingerprint"}).persist()
+    found = near_counts(prints, F.col("doc_id") % 2 == 0).collect()
+    assert len(found) == 60 and sum(r["n_near"] == 2 for r in found) >= 57
+
+
 def test_likeness_follows_shared_text(spark):
     rng = random.Random(9)
     text = [" ".join(f"w{rng.randrange(3000)}" for _ in range(400)) for _ in range(40)]
