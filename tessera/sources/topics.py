@@ -27,8 +27,9 @@ def distinct_records(records: DataFrame) -> DataFrame:
     return records.dropDuplicates(RECORD_KEYS)
 
 
-# A number outside any string of a JSON text: what follows it are whole strings and other characters.
-_JSON_NUMBER = r"""(?<![\w."+-])(-?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)(?=\s*[,}\]])(?=(?:[^"]++|"(?:[^"\\]++|\\.)*+")*+\z)"""
+# The next number of a JSON text after whole strings and other characters, each match going on where the last ended.
+_JSON_NUMBER = (r"""\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)(-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)(?=\s*[,}\]])""")
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def value_text(col: str = "value") -> Column:
@@ -37,19 +38,24 @@ def value_text(col: str = "value") -> Column:
     return F.coalesce(F.try_validate_utf8(F.col(col).cast("string")), F.lit(""))
 
 
-def json_object(text: Column) -> Column:
-    """The text parsed as one JSON object, its numbers turned into strings of their own text
-    (``12.50`` stays ``12.50``); NULL when it is anything else, or has something after it."""
-    # as the only element of an array, an object can have nothing beside it
-    parsed = F.try_parse_json(F.concat(F.lit("["), F.regexp_replace(text, _JSON_NUMBER, '"$1"'), F.lit("]")))
-    alone = F.try_variant_get(parsed, "$[1]", "variant").isNull() & text.rlike(r"^\s*\{")
-    return F.when(alone, F.try_variant_get(parsed, "$[0]", "variant"))
+def json_fields(text: Column, names: list[str]) -> Column:
+    """A struct of the named top-level fields of a JSON object, each as text: a string without its
+    quotes, a number as it is written (``12.50`` stays ``12.50``), NULL for anything else. All are
+    NULL when the text isn't one JSON object or has something after it. Other fields don't
+    matter, whatever they hold and however often they occur."""
+    # between the brackets an object can have nothing beside it but the end mark
+    whole = F.concat(F.lit("["), F.regexp_replace(text, _JSON_NUMBER, '$1"$2"'), F.lit(',{"_end":0}]'))
+    parsed = F.from_json(whole, f"array<struct<{', '.join(f'`{n}`: variant' for n in names)}, _end: int>>", _STRICT_JSON)
 
+    def as_text(field: Column) -> Column:
+        return F.when(F.schema_of_variant(field) == "STRING", F.try_variant_get(field, "$", "string"))
 
-def json_text(parsed: Column, name: str) -> Column:
-    """A top-level field of ``json_object`` that is a string or a number, as text."""
-    field = F.try_variant_get(parsed, f"$.{name}", "variant")
-    return F.when(F.schema_of_variant(field) == "STRING", F.try_variant_get(parsed, f"$.{name}", "string"))
+    def fields(objects: Column) -> Column:
+        alone = (F.size(objects) == 2) & F.get(objects, 1)["_end"].isNotNull()
+        return F.struct(*[F.when(alone, as_text(F.get(objects, 0)[n])).alias(n) for n in names])
+
+    # a lambda's argument is computed once, however often its body names it
+    return F.get(F.transform(F.array(parsed), fields), 0)
 
 
 def with_order_fields(records: DataFrame) -> DataFrame:
@@ -79,22 +85,16 @@ def with_reading_fields(records: DataFrame) -> DataFrame:
     """Adds the parsed reading (v as double, org_id, dev_id, equipment_id, t as text) and
     ``good``: the value is a JSON object holding all five fields as strings or numbers, a
     non-empty orgId and a decimal v."""
-    df = records.withColumn("_o", json_object(value_text()))
-    df = df.withColumn("_j", F.struct(*[json_text(F.col("_o"), name).alias(name) for name in DEVICE_FIELDS])).drop("_o")
-    j = F.col("_j")
-    complete = None
-    for name in DEVICE_FIELDS:
-        c = j[name].isNotNull()
-        complete = c if complete is None else (complete & c)
-    good = (complete & (j["orgId"] != "") & j["v"].rlike(READING_PATTERN))
-    good = F.coalesce(good, F.lit(False))
-    return (df.withColumn("good", good)
-              .withColumn("v", F.when(good, j["v"].cast("double")))
-              .withColumn("org_id", F.when(good, j["orgId"]))
-              .withColumn("dev_id", F.when(good, j["devId"]))
-              .withColumn("equipment_id", F.when(good, j["equipmentId"]))
-              .withColumn("t", F.when(good, j["t"]))
-              .drop("_j"))
+
+    def reading(j: Column) -> Column:
+        good = (j["orgId"] != "") & j["v"].rlike(READING_PATTERN)
+        for name in DEVICE_FIELDS:
+            good = good & j[name].isNotNull()
+        found = {"v": j["v"].try_cast("double"), "org_id": j["orgId"], "dev_id": j["devId"], "equipment_id": j["equipmentId"], "t": j["t"]}
+        return F.struct(F.coalesce(good, F.lit(False)).alias("good"), *[F.when(good, c).alias(n) for n, c in found.items()])
+
+    # generated columns keep the optimizer from copying the parser into every use of a field
+    return records.select("*", F.inline_outer(F.transform(F.array(json_fields(value_text(), DEVICE_FIELDS)), reading)))
 
 
 def good_readings(records: DataFrame, dedupe: bool = True) -> DataFrame:

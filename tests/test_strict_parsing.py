@@ -33,6 +33,8 @@ def test_readings_keep_their_number_text(spark):
     good = [whole % ("0.0001", '"o"'), whole % ("12345678.5", "3"), whole % ('"+4"', '"a\\"b"')]
     bad = [whole % ("1", "true"), whole % ("1", '{"a":1}'), whole % ("1", '""'), whole % ("1e5", '"o"'), good[0] + " x", good[0] + good[1],
            f"[{good[0]}]", good[0].replace('"', "'"), b'{"v":"\xff"}', ""]
+    good += [good[0].replace("{", '{"x":1,"x":{"v":[2,3]},', 1), good[0] + " \n"]  # an extra field may repeat
+    bad += [good[0] + "," + good[1], good[0] + "] x", good[0][:-1], good[0][:-3], whole % ("01", '"o"'), whole % ("NaN", '"o"'), "null", "{}", "5"]
     found = with_reading_fields(records(spark, good + bad)).orderBy("offset").collect()
     assert [r["good"] for r in found] == [True] * len(good) + [False] * len(bad)
     assert [(r["v"], r["org_id"], r["dev_id"], r["equipment_id"], r["t"]) for r in found[:3]] == [
@@ -73,3 +75,9 @@ def test_old_files_are_streamed(spark, tmp_path):
              .option("checkpointLocation", str(tmp_path / "state")).trigger(availableNow=True).start())
     query.awaitTermination()
     assert spark.read.parquet(out).count() == 3
+
+
+def test_messages_are_parsed_once(spark):
+    found = with_reading_fields(records(spark, ["{}"])).where("good and v > 1").groupBy("equipment_id").agg(F.max("v"), F.max("org_id"), F.min("t"))
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json") == 1
