@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tessera.operators.broadcast import bounded_broadcast
 from tessera.operators.layout import total_order
 from tessera.session import read_table, run_dir, table_path
-from tessera.sources.topics import (distinct_records, good_readings, json_fields, value_text, with_reading_fields)
+from tessera.sources.topics import (distinct_records, good_readings, value_text, with_json_fields, with_reading_fields)
 from tessera.streaming.offsets import ConsumedOffsets, deduplicated_batches
 from tessera.streaming.sinks import latest_per_key, read_deltas, run_until_done, write_batch
 from tessera.streaming.sources import OLDEST_FILE, table_stream
@@ -96,7 +96,7 @@ def message_json_fields(spark: SparkSession, base: str, names: list[str] | None
     names = names or ["orgId", "devId", "equipmentId", "v", "t"]
     register_json_field_function(spark)
     recs = distinct_records(read_table(spark, base, "device_messages"))
-    parsed = recs.select("topic", "partition", "offset", F.inline_outer(F.array(json_fields(value_text(), names))))
+    parsed = with_json_fields(recs.select("topic", "partition", "offset", "value"), value_text(), names)
     return parsed.select("topic", "partition", "offset", *[F.col(f"`{n}`").alias(_snake(n)) for n in names])
 
 

@@ -38,24 +38,25 @@ def value_text(col: str = "value") -> Column:
     return F.coalesce(F.try_validate_utf8(F.col(col).cast("string")), F.lit(""))
 
 
-def json_fields(text: Column, names: list[str]) -> Column:
-    """A struct of the named top-level fields of a JSON object, each as text: a string without its
+def with_json_fields(records: DataFrame, text: Column, names: list[str]) -> DataFrame:
+    """Adds the named top-level fields of a JSON object, each as text: a string without its
     quotes, a number as it is written (``12.50`` stays ``12.50``), NULL for anything else. All are
     NULL when the text isn't one JSON object or has something after it. Other fields don't
-    matter, whatever they hold and however often they occur."""
+    matter, whatever they hold and however often they occur.
+
+    Each step generates its columns (one row out for one row in), which keeps the optimizer from
+    copying the parser into every later use of a field."""
     # between the brackets an object can have nothing beside it but the end mark
     whole = F.concat(F.lit("["), F.regexp_replace(text, _JSON_NUMBER, '$1"$2"'), F.lit(',{"_end":0}]'))
-    parsed = F.from_json(whole, f"array<struct<{', '.join(f'`{n}`: variant' for n in names)}, _end: int>>", _STRICT_JSON)
+    objects = F.from_json(whole, f"array<struct<{', '.join(f'`{n}`: variant' for n in names)}, _end: int>>", _STRICT_JSON)
+    parsed = records.select("*", F.explode_outer(F.array(objects)).alias("_objects"))
+    alone = (F.size("_objects") == 2) & F.get("_objects", F.lit(1))["_end"].isNotNull()
 
     def as_text(field: Column) -> Column:
-        return F.when(F.schema_of_variant(field) == "STRING", F.try_variant_get(field, "$", "string"))
-
-    def fields(objects: Column) -> Column:
-        alone = (F.size(objects) == 2) & F.get(objects, 1)["_end"].isNotNull()
-        return F.struct(*[F.when(alone, as_text(F.get(objects, 0)[n])).alias(n) for n in names])
+        return F.when(alone & (F.schema_of_variant(field) == "STRING"), F.try_variant_get(field, "$", "string"))
 
-    # a lambda's argument is computed once, however often its body names it
-    return F.get(F.transform(F.array(parsed), fields), 0)
+    found = F.struct(*[as_text(F.get("_objects", F.lit(0))[n]).alias(n) for n in names])
+    return parsed.select(*records.columns, F.inline_outer(F.array(found)))
 
 
 def with_order_fields(records: DataFrame) -> DataFrame:
@@ -85,16 +86,14 @@ def with_reading_fields(records: DataFrame) -> DataFrame:
     """Adds the parsed reading (v as double, org_id, dev_id, equipment_id, t as text) and
     ``good``: the value is a JSON object holding all five fields as strings or numbers, a
     non-empty orgId and a decimal v."""
-
-    def reading(j: Column) -> Column:
-        good = (j["orgId"] != "") & j["v"].rlike(READING_PATTERN)
-        for name in DEVICE_FIELDS:
-            good = good & j[name].isNotNull()
-        found = {"v": j["v"].try_cast("double"), "org_id": j["orgId"], "dev_id": j["devId"], "equipment_id": j["equipmentId"], "t": j["t"]}
-        return F.struct(F.coalesce(good, F.lit(False)).alias("good"), *[F.when(good, c).alias(n) for n, c in found.items()])
-
-    # generated columns keep the optimizer from copying the parser into every use of a field
-    return records.select("*", F.inline_outer(F.transform(F.array(json_fields(value_text(), DEVICE_FIELDS)), reading)))
+    good = (F.col("orgId") != "") & F.col("_v").rlike(READING_PATTERN)
+    for name in ("devId", "equipmentId", "_t"):
+        good = good & F.col(name).isNotNull()
+    found = {"v": F.col("_v").try_cast("double"), "org_id": F.col("orgId"), "dev_id": F.col("devId"),
+             "equipment_id": F.col("equipmentId"), "t": F.col("_t")}
+    parsed = with_json_fields(records, value_text(), DEVICE_FIELDS).withColumnsRenamed({"v": "_v", "t": "_t"})
+    return (parsed.withColumn("good", F.coalesce(good, F.lit(False)))
+            .select(*records.columns, "good", *[F.when(F.col("good"), c).alias(n) for n, c in found.items()]))
 
 
 def good_readings(records: DataFrame, dedupe: bool = True) -> DataFrame:
