@@ -1,10 +1,12 @@
 """Joins of points against inclusive numeric ranges.
 
-Spark plans ``x BETWEEN lo AND hi`` as a nested-loop join. Here each range is exploded over
-the 2^bits-wide buckets it touches, points and ranges are equi-joined on the bucket, and the
-``between`` test runs on the pairs. A point meets only the copy of a range in its own bucket,
-so every (point, range) pair appears once. The exploded ranges are broadcast when their size
-allows, otherwise both sides shuffle on the bucket.
+Spark plans ``x BETWEEN lo AND hi`` as a nested-loop join. Here ranges are put into buckets, points
+and ranges are equi-joined on the bucket, and the ``between`` test runs on the pairs.
+
+``range_join`` takes ranges that overlap and nest. Buckets come in several sizes, and a range goes into
+those about as wide as itself, of which it touches two at most; a point looks into one bucket of each
+size that occurs. ``explode_ranges`` has a single size, which suits disjoint ranges: together they fill
+every bucket once. ``aligned_blocks`` cuts ranges so exactly that no ``between`` test is left.
 """
 
 from __future__ import annotations
@@ -27,11 +29,41 @@ def explode_ranges(ranges: DataFrame, lo: str, hi: str, bits: int = 16) -> DataF
 def range_join(points: DataFrame, x: str, ranges: DataFrame, lo: str, hi: str,
                how: str = "left", bits: int = 16, broadcast_max_rows: int = 2_000_000) -> DataFrame:
     """Rows of ``points`` joined with every range where lo <= x <= hi (``how`` is ``left``
-    or ``inner``). Overlapping ranges each give a row; a NULL x matches nothing."""
-    exploded = bounded_broadcast(explode_ranges(ranges, lo, hi, bits), broadcast_max_rows)
-    p = points.withColumn("_pbucket", F.shiftright(F.col(x), bits))
-    cond = ((p["_pbucket"] == exploded["_bucket"]) & (p[x] >= exploded[lo]) & (p[x] <= exploded[hi]))
-    return p.join(exploded, cond, how).drop("_pbucket", "_bucket")
+    or ``inner``). Overlapping ranges each give a row; a NULL x matches nothing. Bounds and
+    points lie between 0 and 2^62. Buckets hold 2^``bits`` numbers, 16 times as many, and so on."""
+    width = F.length(F.bin(F.col(hi) - F.col(lo)))  # bits that number the places of the range
+    sized = (ranges.where(F.col(lo) <= F.col(hi))
+             .withColumn("_level", F.greatest(F.lit(bits), bits + 4 * F.ceil((width - bits) / 4)).cast("int")))
+    levels = sorted(r[0] for r in sized.select("_level").distinct().collect())  # a dozen at most
+    both = F.array(F.expr(f"shiftright(`{lo}`, _level)"), F.expr(f"shiftright(`{hi}`, _level)"))
+    pieces = bounded_broadcast(sized.withColumn("_bucket", F.explode(F.array_distinct(both))), broadcast_max_rows)
+    inside = (F.col(x) >= pieces[lo]) & (F.col(x) <= pieces[hi])
+    looking = points.withColumn("_plevel", F.explode(F.array(*[F.lit(n) for n in levels]).cast("array<int>")))
+    looking = looking.withColumn("_pbucket", F.expr(f"shiftright(`{x}`, _plevel)"))
+    met = (looking.join(pieces, (F.col("_plevel") == pieces["_level"]) & (F.col("_pbucket") == pieces["_bucket"]) & inside)
+           .drop("_plevel", "_pbucket", "_level", "_bucket"))
+    if how == "inner":
+        return met
+    alone = points
+    for level in levels:
+        alone = alone.join(pieces, (pieces["_level"] == level) & (F.shiftright(F.col(x), level) == pieces["_bucket"]) & inside, "left_anti")
+    return met.union(alone.select("*", *[F.lit(None).cast(f.dataType).alias(f.name) for f in ranges.schema]))
+
+
+def aligned_blocks(ranges: DataFrame, lo: str, hi: str) -> DataFrame:
+    """Each range cut into the fewest blocks of 2^level numbers that start at a multiple of their
+    size: adds ``level`` and ``block``, the block's place among those of its size. A range of 32-bit
+    numbers has 62 at most. x lies in a block if x shifted right by ``level`` is ``block``."""
+    start, end = F.col(lo), F.col(hi) + 1
+    # all blocks on one side of the middle, the number between the ends with the most trailing zeros, grow towards it
+    top = F.length(F.bin(start.bitwiseXOR(end))) - 1
+    cut = (ranges.where(start <= F.col(hi)).withColumn("_top", top).withColumn("_end", end)
+           .withColumn("_middle", F.expr("shiftleft(shiftright(_end, _top), _top)"))
+           .withColumn("_left", F.col("_middle") - start).withColumn("_right", F.col("_end") - F.col("_middle")))
+    bits = "filter(sequence(0, _top), k -> shiftright({0}, k) % 2 = 1)"
+    left = F.expr(f"transform({bits.format('_left')}, k -> struct(k AS level, shiftright(_middle, k) - shiftright(_left, k) AS block))")
+    right = F.expr(f"transform({bits.format('_right')}, k -> struct(k AS level, shiftright(_middle, k) + shiftright(_right, k) - 1 AS block))")
+    return cut.select(*ranges.columns, F.inline(F.concat(left, right)))
 
 
 def assert_disjoint(ranges: DataFrame, lo: str, hi: str, bits: int = 16) -> None:

@@ -10,6 +10,7 @@ from pyspark.sql.window import Window
 from tessera.plans.weblog import ACCESS_TIME_PATTERN, access_log
 from tessera.session import run_dir
 from tessera.sources.tables import read_back, write_partitioned
+from tessera.streaming.sources import last_version
 
 
 def access_timestamp() -> Column:
@@ -92,27 +93,37 @@ HITS_SCHEMA = "ip string, uid string, access_time string, url string, loaded_day
 def refile_late_hits(spark: SparkSession, table: str) -> int:
     """Moves the hits of a table partitioned by ``day`` to the day of their access_time.
 
-    Partitions that lose hits are rewritten; hits for any other day are appended to what it
-    holds. Days without a late hit are not touched. Returns the number of partitions that lost hits."""
+    The new contents of all days that lose or gain hits are first stored in the table's own folder
+    ``_refiled`` and then replace those days. A run that stops between the two is finished by the next
+    one, which puts the same contents in place. Days without a late hit are not touched. Returns the
+    number of days that lost hits."""
+    staged, finished = f"{table}/_refiled", f"{table}/_refiled_done"
+    last = last_version(spark, staged)
+    if last is not None and last != last_version(spark, finished):
+        _replace_days(spark, table, last)
     own = F.when(access_timestamp().isNotNull(), F.substring("access_time", 1, 10)).otherwise(F.col("day"))
     rows = read_back(spark, table, HITS_SCHEMA).withColumn("own", own)
-    late = rows.where(~F.col("own").eqNullSafe(F.col("day")))
-    losing = [r["day"] for r in late.select("day").distinct().collect()]  # a row per day at most
-    if not losing:
+    moves = rows.where(~F.col("own").eqNullSafe(F.col("day"))).select("day", "own").distinct().collect()  # pairs of days
+    if not moves:
         return 0
-
-    def among(column: str) -> Column:
-        listed = F.coalesce(F.col(column).isin([d for d in losing if d is not None]), F.lit(False))
-        return listed | F.col(column).isNull() if None in losing else listed
-
-    # the new contents are stored before the table that they come from changes
-    staged = run_dir(spark, "late_hits")
-    rows.where(among("day")).drop("day").withColumnRenamed("own", "day").write.parquet(staged)
-    refiled = spark.read.parquet(staged)
-    refiled.where(~among("day")).write.mode("append").partitionBy("day").parquet(table)
-    write_partitioned(refiled.where(among("day")), table, ["day"],
-                      computed=["__HIVE_DEFAULT_PARTITION__" if d is None else d for d in losing])
-    return len(losing)
+    touched = {d for move in moves for d in move}
+    listed = F.coalesce(F.col("day").isin([d for d in touched if d is not None]), F.lit(False))
+    listed = listed | F.col("day").isNull() if None in touched else listed
+    new = (last or 0) + 1
+    # a row without hits for each touched day, so that days which lose all of theirs are known
+    marks = spark.createDataFrame([(d, True) for d in touched], "own string, mark boolean")
+    (rows.where(listed).drop("day").withColumn("mark", F.lit(False)).unionByName(marks, allowMissingColumns=True)
+     .withColumnRenamed("own", "day").write.mode("overwrite").parquet(f"{staged}/v={new}"))
+    _replace_days(spark, table, new)
+    return len({move["day"] for move in moves})
+
+
+def _replace_days(spark: SparkSession, table: str, version: int) -> None:
+    contents = spark.read.parquet(f"{table}/_refiled/v={version}")
+    days = [r["day"] for r in contents.where("mark").select("day").collect()]
+    write_partitioned(contents.where("not mark").drop("mark"), table, ["day"],
+                      computed=["__HIVE_DEFAULT_PARTITION__" if d is None else d for d in days])
+    spark.range(1).write.mode("overwrite").parquet(f"{table}/_refiled_done/v={version}")
 
 
 def late_hits_refile(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:

@@ -1,3 +1,5 @@
+import contextlib
+
 from pyspark.sql import functions as F
 
 from tessera.plans import visits
@@ -29,3 +31,26 @@ def test_late_hits_of_small_days(spark, tmp_path):
     found = spark.read.schema(visits.HITS_SCHEMA).parquet(table).select("ip", "day").collect()
     assert sorted(map(tuple, found)) == [("a", "2026-03-02"), ("b", "2026-03-02"), ("c", "2026-03-09"), ("d", "2026-03-02"),
                                          ("e", "2026-03-02"), ("f", None)]
+
+
+def test_an_interrupted_refile_is_finished_by_the_next(spark, tmp_path, monkeypatch):
+    # made-up hits, the second one late
+    rows = [("a", "u", "2026-03-01 00:00:00", "x", "2026-03-01", "2026-03-01"), ("b", "u", "2026-03-01 00:00:01", "x", "2026-03-02", "2026-03-02"),
+            ("c", "u", "2026-03-01 00:00:01", "x", "2026-03-01", "2026-03-01")]
+    for n, stop in enumerate(["before", "after"]):
+        table = str(tmp_path / f"log{n}")
+        spark.createDataFrame(rows, visits.HITS_SCHEMA).write.partitionBy("day").parquet(table)
+        write = visits.write_partitioned
+
+        def stopped(*args, write=write, stop=stop, **named):
+            if stop == "after":
+                write(*args, **named)
+            raise RuntimeError("the job stops here")
+
+        monkeypatch.setattr(visits, "write_partitioned", stopped)
+        with contextlib.suppress(RuntimeError):
+            visits.refile_late_hits(spark, table)
+        monkeypatch.setattr(visits, "write_partitioned", write)
+        visits.refile_late_hits(spark, table)
+        found = spark.read.schema(visits.HITS_SCHEMA).parquet(table).select("ip", "day").collect()
+        assert sorted(map(tuple, found)) == [("a", "2026-03-01"), ("b", "2026-03-01"), ("c", "2026-03-01")]
