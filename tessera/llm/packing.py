@@ -28,9 +28,11 @@ SHARD_TOKENS = 4_000_000  # tokens that one task packs, about; they are held in
 CACHED_WORDS = 300_000  # distinct words a worker remembers before it starts afresh
 SLICE_DOCS = 256
 
-# Latin letters whose lower case and composed form are themselves single letters
-_LATIN = re.compile("[!-~\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u012f\u0131-\u024f]+")
-_PARTS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z\u00df-\u00f6\u00f8-\u024f]+|[0-9]|[^a-z0-9\u00df-\u00f6\u00f8-\u024f]+")
+_SMALL = "\u00df-\u00f6\u00f8-\u024f"
+# ASCII signs, and Latin letters whose lower case is one of _SMALL
+_LATIN = re.compile("[!-~" + "".join(c for c in map(chr, range(0xC0, 0x250)) if c.isalpha() and re.fullmatch(f"[{_SMALL}]", c.lower())) + "]+")
+_PARTS = re.compile(f"'s|'t|'re|'ve|'m|'ll|'d|[a-z{_SMALL}]+|[0-9]|[^a-z0-9{_SMALL}]+")
+_PROBE = "It's 12 o'clock, Élan ßtraße won't (x+y)!! naïve ŠKODA don'ts 3.14 A's"  # tells whether a tokenizer splits texts this way
 # How byte-level vocabularies write bytes: visible Latin-1 characters as themselves, the others from U+0100 on
 _VISIBLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
 _BYTE_LETTERS = {b: chr(b) for b in _VISIBLE} | {b: chr(256 + i) for i, b in enumerate(sorted(set(range(256)) - set(_VISIBLE)))}
@@ -44,7 +46,8 @@ class WordTokenizer:
     a row, so each distinct word is encoded once.
 
     Words of Latin letters, digits and ASCII signs are split by the tokenizer's pattern here and
-    go straight to its merges; any other word takes the tokenizer's whole way."""
+    go straight to its merges; any other word takes the tokenizer's whole way, and so do all
+    words of a tokenizer that splits them otherwise."""
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
@@ -52,14 +55,22 @@ class WordTokenizer:
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.known: dict[bytes, bytes] = {}
         self.parts: dict[str, bytes] = {}
+        self.direct = True
+        words, whole = _PROBE.split(), self._whole(_PROBE)
+        if b"".join(map(self._whole, words)) != whole:
+            raise ValueError(f"{path} doesn't encode texts word by word")
+        self.direct = b"".join(map(self._word, words)) == whole
+
+    def _whole(self, text: str) -> bytes:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
     def _part(self, part: str) -> bytes:
         written = part if part.isascii() else "".join(map(_BYTE_LETTERS.__getitem__, part.encode()))
         return b"".join([t.id.to_bytes(4, "little") for t in self.merges.tokenize(written)])
 
     def _word(self, word: str) -> bytes:
-        if not _LATIN.fullmatch(word) or "<|" in word and any(s in word for s in self.special):
-            return np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+        if not self.direct or not _LATIN.fullmatch(word) or "<|" in word and any(s in word for s in self.special):
+            return self._whole(word)
         found = []
         for part in _PARTS.findall(word.lower()):
             ids = self.parts.get(part)

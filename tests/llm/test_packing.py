@@ -74,3 +74,12 @@ def test_word_tokenizer_starts_afresh(monkeypatch, tokenizer):
     for texts in (["a b c", "c d e f"], ["f g", "a"], ["", "a <|startoftext|> b"]):
         for text, ids in zip(texts, words.encode(texts)):
             assert np.frombuffer(ids, "<u4").tolist() == plain_ids(tokenizer, text)[:-1]
+
+
+def test_every_letter_of_the_short_way(tokenizer):
+    words = WordTokenizer(default_tokenizer())
+    assert words.direct
+    for char in [*map(chr, range(33, 0x300)), "Əliyev", "ƁƆƐ"]:
+        for word in (char, f"a{char}B", char * 2):
+            ids = np.array(tokenizer.encode(word, add_special_tokens=False).ids, "<u4")
+            assert words.encode([word]) == [ids.tobytes()], word
