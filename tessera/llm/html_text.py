@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import random
 import re
+from collections import Counter
 from functools import lru_cache
 from html import unescape
 
@@ -25,10 +26,12 @@ from pyspark.sql import functions as F
 from tessera.session import read_table
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-HIDDEN = frozenset("script style noscript template title svg math iframe object select textarea button".split())
+HIDDEN = frozenset("script style noscript template title svg annotation annotation-xml iframe object select textarea button".split())
 RAW = frozenset("script style title textarea iframe".split())  # hidden too; a "<" in them starts no tag
+MATH = ("math maction menclose merror mfenced mfrac mi mmultiscripts mn mo mover mpadded mphantom mroot mrow ms mspace msqrt mstyle msub "
+        "msubsup msup mtable mtd mtext mtr munder munderover semantics")
 INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em embed font i img input ins kbd label mark q s samp "
-                   "small span strike strong sub sup time tt u var wbr".split())
+                   "small span strike strong sub sup time tt u var wbr".split()) | frozenset(MATH.split())
 CLOSES = {  # an opening tag ends these elements when they are still open
     "p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"},
     "option": {"option"}, "tbody": {"tr", "td", "th", "thead"}} | {
@@ -52,7 +55,10 @@ MARK = "data-main"  # carried by the article's elements in pages composed for fi
 _TOKEN = re.compile(r"[a-z]+")
 _CAMEL = re.compile("([a-z])([A-Z])")
 _NAMING = re.compile(r"""(?:^|\s)(?:class|id|role|itemprop|aria-label)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
-_MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>""", re.S)
+# A comment, a declaration (or another thing that isn't shown), or a tag with its attributes. A quote mark only opens a value
+# after "="; what is still open at the page's end holds all the rest. No part is ever read twice.
+_MARKUP = re.compile(r"""<!--(?:-?>|.*?(?:--!?>|\Z))|<(?:[!?]|/(?=[^a-zA-Z]))[^>]*+(?:>|\Z)|"""
+                     r"""<(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+(?:"|\Z)|'[^']*+(?:'|\Z)|[^\s"'>][^\s>]*+|(?=>|\Z)))*+)(?:>|\Z)""", re.S)
 _SCRIPT = re.compile(r"<!--|-->|<(/?)script(?=[\s/>])", re.I)
 _RAW_END = {tag: re.compile(rf"</{tag}(?=[\s/>])", re.I) for tag in RAW}
 
@@ -105,6 +111,15 @@ def page_tree(html: str) -> list[Node]:
     tag divides. Elements that HTML closes by itself are closed."""
     root = at = Node("#root", frozenset(), None)
     nodes, block, end = [root], 0, 0
+    open_tags: Counter[str] = Counter()
+
+    def close(last: Node) -> Node:
+        """Closes all open elements up to ``last`` and returns the one around it."""
+        node = at
+        while node is not last.parent:
+            open_tags[node.tag] -= 1
+            node = node.parent
+        return node
 
     def add_text(text: str) -> None:
         if at.tag not in HIDDEN:
@@ -119,7 +134,7 @@ def page_tree(html: str) -> list[Node]:
             end = found.end()
             continue
         tag = tag.lower()
-        if tag in RAW and not closing and not attributes.endswith("/") and hidden_until != "svg" and hidden_until != "math":
+        if tag in RAW and not closing and not attributes.endswith("/") and hidden_until != "svg":
             end = _raw_end(html, tag, found.end())
             continue
         if hidden_until is not None:  # nothing inside counts but the end
@@ -129,28 +144,29 @@ def page_tree(html: str) -> list[Node]:
             continue
         end = found.end()
         if closing:
-            node = at
-            while node.parent is not None and node.tag != tag:
-                node = node.parent
-            if node.parent is not None:
-                at = node.parent
+            if open_tags[tag] > 0:
+                node = at
+                while node.tag != tag:
+                    node = node.parent
+                at = close(node)
         else:
             if tag in HIDDEN:
                 if not attributes.endswith("/"):
                     hidden_until = tag
                 continue
             ended = CLOSES.get(tag)
-            if ended:
+            if ended and any(open_tags[t] > 0 for t in ended):
                 node = at
                 while node.parent is not None and node.tag not in ended and node.tag not in SCOPE:
                     node = node.parent
                 if node.tag in ended:
-                    at = node.parent
+                    at = close(node)
             node = Node(tag, _attribute_words(attributes) if "=" in attributes else frozenset(), at, " " if tag == "br" else "", block,
                         MARK in attributes)
             nodes.append(node)
             if tag not in VOID:
                 at = node
+                open_tags[tag] += 1
         if tag not in INLINE:
             block += 1
     if hidden_until is None and end < len(html):

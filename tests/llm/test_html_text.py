@@ -46,6 +46,21 @@ def test_scripts_end_at_their_own_end_tag():
     assert main_texts([f"<body>{article}<script>i<n"], fitted_trees()) == [text]
 
 
+def test_quote_marks_outside_values():
+    before, after = ("<p>" + word * 9 + "</p>" for word in ("one two ", "three four "))
+    for part, text in (("<p title=it's>five six</p><p>it's</p>", "five six\nit's"), ('<p class="a"">five six</p>', "five six"),
+                       ("<p>x <math><mi>a</mi><mo>+</mo><mi>b</mi><annotation>a+b</annotation></math> y</p>", "x a+b y"),
+                       ("<p title='a>b' id = \"'\">a</3>b<!-->c</p>", "abc")):
+        found = main_texts([f"<body><article>{before}{part}{after}</article>"], fitted_trees())
+        assert found == [" ".join(["one two"] * 9) + f"\n{text}\n" + " ".join(["three four"] * 9)], part
+
+
+def test_long_broken_pages():
+    # read in proportion to their length; each of these would hold a worker for hours otherwise
+    for part in ('<p title="x>word ', "<!x ", "<p a=", "<p '", "</b>", "<h1><b>x</h1>", "<"):
+        page_tree("<p>" + part * (500_000 // len(part)))
+
+
 def test_odd_rows(spark):
     rows = [(1, None, None, 1), (2, "u", "", 1), (3, "u", "<p", 1), (4, "u", "<html></html>", 1), (5, "u", "</p></div><!-- open", 1)]
     pages = spark.createDataFrame(rows, "page_id bigint, url string, html string, text int")
