@@ -8,6 +8,7 @@ the language, labels spans; the language with the most letters is the text's.
 from __future__ import annotations
 
 import re
+import sys
 import unicodedata
 from collections import Counter
 from functools import lru_cache
@@ -30,7 +31,20 @@ SCRIPT_SHARE = 0.01  # a language uses a script that writes at least this share
 CACHED_WORDS = 300_000
 SLICE_DOCS = 256
 
-_WORD = re.compile(r"[^\W\d_]+")
+
+
+def _characters(*kinds: str) -> str:
+    """All characters of some general categories of Unicode, as ranges for a pattern."""
+    of_kind = [c for c in range(sys.maxunicode + 1) if unicodedata.category(chr(c))[0] in kinds]
+    starts = [c for i, c in enumerate(of_kind) if i == 0 or of_kind[i - 1] != c - 1]
+    ends = [c for i, c in enumerate(of_kind) if i == len(of_kind) - 1 or of_kind[i + 1] != c + 1]
+    return "".join(f"{chr(a)}-{chr(b)}" for a, b in zip(starts, ends, strict=True))
+
+
+_WORD = re.compile(f"[{_characters('L')}][{_characters('L', 'M')}]*")  # marks, such as Indic vowel signs, belong to their letter
+# Where no marks and, but for 0-9, no numerals occur, a pattern that is much faster finds the same.
+_PLAIN = re.compile("[\0-\u00b1\u00b4-\u00b8\u00ba\u00bb\u00bf-\u02ff]*")
+_PLAIN_WORD = re.compile(r"[^\W\d_]+")
 
 
 @lru_cache(maxsize=65536)
@@ -41,7 +55,10 @@ def script(char: str) -> str:
 
 def letters(text: str | None) -> list[str]:
     """Runs of letters, lower-cased."""
-    return _WORD.findall(text.lower()) if text else []
+    if not text:
+        return []
+    text = text.lower()
+    return (_PLAIN_WORD if _PLAIN.fullmatch(text) else _WORD).findall(text)
 
 
 def _grams(word: str) -> list[str]:

@@ -1,5 +1,7 @@
 """Language identification: held-out accuracy, mixed texts, the shortcut against a full pass."""
 
+import unicodedata
+
 import numpy as np
 import pytest
 
@@ -31,6 +33,13 @@ def test_spans_of_mixed_text(model):
     assert model.spans(letters("漢字 αβγ")) in ([(lang, 0, 2)] for lang in model.languages)
 
 
+def test_letters_are_those_of_unicode():
+    assert letters("①②③ ² ½ ٣ Ⅻ") == []
+    assert letters("हिन्दी भाषा x2y e\u0301té") == ["हिन्दी", "भाषा", "x", "y", "e\u0301té"]
+    for char in map(chr, range(0x300)):
+        assert bool(letters(char)) == unicodedata.category(char).startswith("L"), char
+
+
 def test_shortcut_equals_full_pass(model, monkeypatch):
     rng = np.random.default_rng(3)
     for _ in range(300):
