@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.llm.wordhash import scramble, shingle_hashes, text_slices, word_hashes
+from tessera.session import run_dir
 
 BITS = 256
 TERM_WORDS = 2  # a term is so many words in a row
@@ -114,3 +115,24 @@ def near_counts(prints: DataFrame, queried: Column, column: str = "fingerprint",
     sizes = prints.groupBy(F.col(column).alias("b")).agg(F.count("*").alias("rows"))
     return (within_radius(prints.where(queried), prints, column, radius).join(sizes, "b")
             .groupBy(F.col("a").alias(column)).agg(F.sum("rows").alias("n_near")))
+
+
+def edited_likeness(texts: DataFrame, id_col: str = "doc_id") -> DataFrame:
+    """One row per text: fingerprints of it and of its edited form, how alike the two are, how like the
+    next text it is, and for every hundredth id the number of texts within the search radius.
+
+    ``texts`` are (id_col, text, edited, next_id) with distinct whole-number ids. Null texts count as empty."""
+    # the digests ride along as part of the id, so texts are read once
+    keyed = texts.select(F.struct(F.col(id_col), "next_id", F.coalesce(F.length("text"), F.lit(0)).cast("bigint").alias("n_chars"),
+                                  F.sha2(F.coalesce("edited", F.lit("")), 256).alias("edited_sha256")).alias("key"), "text", "edited")
+    folder = run_dir(texts.sparkSession, "edited_likeness")
+    fingerprints(keyed, {"text": "fingerprint", "edited": "edited_fingerprint"}, "key").select(
+        "key.*", "fingerprint", "edited_fingerprint").write.parquet(folder)
+    prints = texts.sparkSession.read.parquet(folder)
+    following = prints.select(F.col(id_col).alias("next_id"), F.col("fingerprint").alias("next_fingerprint"))
+    queried = F.col(id_col) % 100 == 0
+    counts = prints.where(queried).join(near_counts(prints, queried), "fingerprint").select(id_col, "n_near")
+    return (prints.join(following, "next_id").join(counts, id_col, "left")
+            .select(id_col, "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint",
+                    likeness(F.col("fingerprint"), F.col("edited_fingerprint")).alias("near_edited"),
+                    likeness(F.col("fingerprint"), F.col("next_fingerprint")).alias("near_next"), "n_near"))

@@ -1,10 +1,12 @@
 """Fingerprints against a plain vote, the search against all pairs."""
 
+import hashlib
 import random
 
+import numpy as np
 from pyspark.sql import functions as F
 
-from tessera.llm.fingerprints import BITS, RADIUS, distance, fingerprints, likeness, near_counts, within_radius
+from tessera.llm.fingerprints import BITS, RADIUS, distance, edited_likeness, fingerprint, fingerprints, likeness, near_counts, within_radius
 
 
 def flipped(rng, fp, bits):
@@ -63,3 +65,25 @@ def test_odd_texts(spark):
     same = df.select(distance(F.lit(found[4]), F.lit(found[5])), distance(F.lit("f" * (BITS // 4)), F.lit(found[1]))).first()
     assert tuple(same) == (0, BITS)
     assert fingerprints(df.limit(0), {"text": "fingerprint"}).count() == 0
+
+
+def test_bits_are_signed_votes():
+    rng = np.random.default_rng(2)
+    terms = rng.integers(0, 2**63, 5).astype(np.uint64)
+    alone = [np.unpackbits(np.frombuffer(fingerprint(t[None]), np.uint8)).astype(int) * 2 - 1 for t in terms]
+    times = [3, 1, 2, 1, 2]
+    votes = sum(n * a for n, a in zip(times, alone, strict=True))
+    together = np.unpackbits(np.frombuffer(fingerprint(np.repeat(terms, times)), np.uint8))
+    assert (together == (votes > 0)).all()
+
+
+def test_edited_likeness(spark):
+    texts = [(i, f"some words of text {i % 250}", f"some words of text {i}", (i + 1) % 300) for i in range(300)] + [(300, None, None, 0)]
+    rows = {r["doc_id"]: r for r in edited_likeness(spark.createDataFrame(texts, "doc_id bigint, text string, edited string, next_id bigint")).collect()}
+    assert len(rows) == 301
+    for i, text, edited, following in texts:
+        r = rows[i]
+        assert (r["n_chars"], r["edited_sha256"]) == (len(text or ""), hashlib.sha256((edited or "").encode()).hexdigest())
+        assert (r["near_edited"] == 1) == (text == edited) and (r["near_next"] == 1) == (text == texts[following][1])
+        near = sum(bin(int(r["fingerprint"], 16) ^ int(x["fingerprint"], 16)).count("1") <= RADIUS for x in rows.values())
+        assert r["n_near"] == (near if i % 100 == 0 else None)
