@@ -173,10 +173,10 @@ def links_within(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> list[
 
 
 def _links_in_families(members: DataFrame, sets: DataFrame, percent: int, block: int) -> DataFrame:
-    """Links among the (id, family) of ``members`` that connect what all similar pairs of a
-    family would. Blocks of about ``block`` documents meet in pairs, one task for each."""
+    """Links among the (id, family, n) of ``members`` that connect what all similar pairs of a
+    family would. Blocks of documents with about ``block`` shingles meet in pairs, one task for each."""
     id_type = members.schema["id"].dataType.simpleString()
-    sized = members.join(members.groupBy("family").agg(F.ceil(F.count("*") / block).cast("int").alias("blocks")), "family")
+    sized = members.join(members.groupBy("family").agg(F.ceil(F.sum("n") / block).cast("int").alias("blocks")), "family")
     own = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
     dealt = (sized.withColumn("own", own)
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
@@ -193,7 +193,7 @@ def _links_in_families(members: DataFrame, sets: DataFrame, percent: int, block:
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 5,
                     percent: int = 80, sketch_size: int = 64, index_size: int = 32, list_limit: int = 64,
-                    block: int = 1000) -> DataFrame:
+                    block: int = 2_000_000) -> DataFrame:
     """(id_col, n_shingles, component_id, kept) per row of ``docs``.
 
     Words are runs of non-white-space, A-Z in lower case; a text of fewer than ``shingle``
@@ -256,7 +256,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                  .withColumn("shared", shared)
                  .where(100 * F.col("shared") >= percent * (F.col("n_a") + F.col("n_b") - F.col("shared")))
                  .select("a", "b"))
-    links = stored(confirmed.union(_links_in_families(families, sets, percent, block)), "links")
+    links = stored(confirmed.union(_links_in_families(families.join(reps.select("id", "n"), "id"), sets, percent, block)), "links")
     joined = stored(components(links, "a", "b"), "components")
 
     class_of = firsts.join(joined.withColumnRenamed("id", "rep"), "rep", "left").select(

@@ -63,7 +63,7 @@ def test_matches_all_pairs_on_documents(spark, base):
 def test_group_of_near_copies_compared_in_blocks(spark):
     texts = dict(enumerate([*edited_copies(1, 150, 60, 9), *edited_copies(2, 20, 12, 2), *edited_copies(3, 90, 300, 60)]))
     df = spark.createDataFrame([(i, t, None, 1, "s") for i, t in texts.items()], SCHEMA)
-    assert result(near_duplicates(df, shingle=2, list_limit=10, block=40)) == all_pairs(texts, 2)
+    assert result(near_duplicates(df, shingle=2, list_limit=10, block=1500)) == all_pairs(texts, 2)
 
 
 def test_odd_rows(spark):
