@@ -11,11 +11,14 @@ _TWO_31 = 2147483648
 
 def java_string_hash_unsigned(s: Column) -> Column:
     """``String.hashCode`` (h = 31*h + char, wrapping at 32 bits) as an unsigned value in
-    [0, 2^32). Characters outside the Basic Multilingual Plane count as one code point
-    rather than two UTF-16 units."""
-    chars = F.split(s, "")
-    return F.aggregate(chars, F.lit(0).cast("bigint"),
-                       lambda h, c: F.pmod(h * 31 + F.when(c == "", 0).otherwise(F.ascii(c)), F.lit(_TWO_32)))
+    [0, 2^32). Characters beyond U+FFFF are two UTF-16 units."""
+
+    def unit(h: Column, c: Column) -> Column:
+        code = F.ascii(c)
+        high, low = 0xD800 + F.shiftright(code - 0x10000, 10), 0xDC00 + code.bitwiseAND(0x3FF)
+        return F.pmod(F.when(c == "", h * 31).when(code < 0x10000, h * 31 + code).otherwise((h * 31 + high) * 31 + low), F.lit(_TWO_32))
+
+    return F.aggregate(F.split(s, ""), F.lit(0).cast("bigint"), unit)
 
 
 def salt_prefix(s: Column, buckets: int = 100, width: int = 2) -> Column:

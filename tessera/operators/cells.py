@@ -30,14 +30,19 @@ def compare(col: Column, op: str, value) -> Column:
     return OPS[op](col, F.lit(value))
 
 
+def trimmed(value: Column) -> Column:
+    """Without the white space around it."""
+    return F.btrim(value, F.lit(" \t\n\v\f\r"))
+
+
 def as_int(value: Column) -> Column:
     """The value trimmed and read as a whole number, NULL when it is not one."""
-    t = F.trim(value)
+    t = trimmed(value)
     return F.when(t.rlike(INT_PATTERN), t.try_cast("bigint"))
 
 
 def as_decimal(value: Column) -> Column:
-    t = F.trim(value)
+    t = trimmed(value)
     return F.when(t.rlike(DECIMAL_PATTERN), t.try_cast("double"))
 
 
@@ -137,7 +142,7 @@ def apply_batch(store: DataFrame, mutations: DataFrame, max_versions: dict[str,
         F.sort_array(F.collect_set(F.when(F.col("op").isNotNull(), F.struct("version", "op", "value")))).alias("changes"))
 
     def whole(value: Column) -> Column:
-        return F.when(F.trim(value).rlike(INT_PATTERN), F.trim(value).try_cast("decimal(38,0)"))
+        return F.when(trimmed(value).rlike(INT_PATTERN), trimmed(value).try_cast("decimal(38,0)"))
 
     def step(kept: Column, change: Column) -> Column:
         newest, added = F.array_max(kept), whole(change["value"])

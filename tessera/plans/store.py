@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from tessera.operators import cells as C
-from tessera.operators.broadcast import DEFAULT_MAX_BROADCAST_ROWS
 from tessera.session import read_table
 
 # Current cells in DuckDB, shared by the DuckDB statements below that check these jobs.
@@ -177,16 +176,13 @@ SELECT * FROM cur WHERE row_key IN (SELECT DISTINCT row_key FROM wide_cells ORDE
 
 
 def cells_page_rows(spark: SparkSession, base: str, n: int = 1000, after: str | None = None) -> DataFrame:
-    """Current cells of the ``n`` smallest row keys greater than ``after``. The page keys
-    come from a top-n and are broadcast to the semi join when ``n`` is within the
-    broadcast bound."""
+    """Current cells of the ``n`` smallest row keys greater than ``after``. The page's last key is found
+    first, from the keys alone, and then bounds what is read of the store."""
     raw = read_table(spark, base, "wide_cells")
     if after is not None:
         raw = raw.where(F.col("row_key") > after)
-    keys = raw.select("row_key").distinct().orderBy("row_key").limit(n)
-    if n <= DEFAULT_MAX_BROADCAST_ROWS:
-        keys = F.broadcast(keys)
-    return C.current_cells(C.distinct_cells(raw)).join(keys, "row_key", "left_semi")
+    last = raw.select("row_key").distinct().orderBy("row_key").limit(n).agg(F.max("row_key")).first()[0]
+    return C.current_cells(C.distinct_cells(raw.where(F.col("row_key") <= F.lit(last))))
 
 
 CELLS_PAGE_COLUMNS_SQL = CURRENT_CTE + """

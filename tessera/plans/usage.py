@@ -64,7 +64,7 @@ def app_usage_summary(spark: SparkSession, base: str, target: str | None = None)
     target = target or run_dir(spark, "app_usage_summary")
     summary.select(F.concat_ws("|", *[F.col(c).cast("string") for c in summary.columns]).alias("value")).write.mode(
         "overwrite").text(f"{target}/lines")
-    back = spark.read.text(f"{target}/lines")
+    back = spark.read.option("lineSep", "\n").text(f"{target}/lines")
     parts = F.split("value", r"\|", -1)
     return back.select(F.get(parts, 0).alias("day"), F.get(parts, 1).alias("mdn"), F.get(parts, 2).alias("app_id"),
                        F.get(parts, 3).cast("bigint").alias("cnt"), F.get(parts, 4).cast("bigint").alias("duration"))

@@ -328,7 +328,9 @@ def teacher_counts_by_subject_folders(spark: SparkSession, base: str, target: st
     counts = teacher_counts(spark, base)
     target = target or run_dir(spark, "teacher_counts_by_subject_folders")
     write_per_key(counts, "subject", [F.desc("cnts"), F.asc("teacher")], target)
-    return read_back(spark, target, "teacher string, cnts bigint, subject string").select("subject", "teacher", "cnts")
+    back = read_back(spark, target, "teacher string, cnts bigint, subject string")
+    # every hit has a subject; the folder of the empty one is read as null
+    return back.select(F.coalesce("subject", F.lit("")).alias("subject"), "teacher", "cnts")
 
 
 # ---------------------------------------------------------------- loading day files
