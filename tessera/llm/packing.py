@@ -13,8 +13,7 @@ import os
 import re
 import zlib
 from collections import deque
-from collections.abc import Iterator
-from itertools import chain
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -40,6 +39,18 @@ _BYTE_LETTERS = {b: chr(b) for b in _VISIBLE} | {b: chr(256 + i) for i, b in enu
 _loaded: dict[str, WordTokenizer] = {}
 
 
+class _Known(dict):
+    """Encoded words; one that isn't there yet is encoded when it is looked up."""
+
+    def __init__(self, encode: Callable[[str], bytes]):
+        super().__init__()
+        self.encode = encode
+
+    def __missing__(self, word: bytes) -> bytes:
+        found = self[word] = self.encode(word.decode())
+        return found
+
+
 class WordTokenizer:
     """Token ids of whole texts, as little-endian unsigned 32-bit numbers, for a tokenizer
     that lower-cases, drops white space and splits at it: a text's ids are those of its words in
@@ -53,7 +64,7 @@ class WordTokenizer:
         self.tokenizer = Tokenizer.from_file(path)
         self.merges = self.tokenizer.model
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.known: dict[bytes, bytes] = {}
+        self.known = _Known(self._word)
         self.parts: dict[str, bytes] = {}
         self.direct = True
         words, whole = _PROBE.split(), self._whole(_PROBE)
@@ -80,11 +91,8 @@ class WordTokenizer:
         return b"".join(found)
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        split = [t.encode().split() for t in texts]
-        new = list(set(chain.from_iterable(split)).difference(self.known))
-        for word in new:
-            self.known[word] = self._word(word.decode())
-        out = [b"".join(map(self.known.__getitem__, words)) for words in split]
+        of_word = self.known.__getitem__
+        out = [b"".join(map(of_word, t.encode().split())) for t in texts]
         if len(self.known) > CACHED_WORDS:
             self.known.clear()
             self.parts.clear()
