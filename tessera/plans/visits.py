@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from tessera.plans.weblog import ACCESS_TIME_PATTERN, access_log
-from tessera.session import run_dir
+from tessera.session import run_dir, table_path
 from tessera.sources.tables import read_back, write_partitioned
-from tessera.streaming.sources import last_version
+from tessera.streaming.sinks import run_until_done
+from tessera.streaming.sources import last_version, table_stream
 
 
 def access_timestamp() -> Column:
@@ -87,6 +88,34 @@ def user_sessions(spark: SparkSession, base: str, gap_seconds: int = 1800, targe
     return spark.read.parquet(target)
 
 
+FINISHED_VISITS_STREAM_SQL = f"""
+WITH v AS ({USER_SESSIONS_SQL})
+SELECT * FROM v WHERE session_end + INTERVAL 30 MINUTE <= (SELECT max(session_end) FROM v) - INTERVAL 24 HOUR
+"""
+
+
+def finished_visits_stream(spark: SparkSession, base: str, gap_seconds: int = 1800, late_seconds: int = 86400,
+                           max_files: int | None = None, target: str | None = None) -> DataFrame:
+    """Each user's visits, put out once, when they are over: no hit for ``gap_seconds``, and none that
+    can still arrive, since hits come at most ``late_seconds`` after newer ones.
+
+    The open visits are the stream's state, merged as hits arrive in any order and dropped when they end,
+    so it holds the users of the last day or so and not all that ever came. Visits still open when the input
+    ends stay in the state; a later run with the same ``target`` goes on from there."""
+    target = target or run_dir(spark, "finished_visits_stream")
+    log = table_stream(spark, table_path(base, "access_log"), max_files)
+    hits = log.select("uid", access_timestamp().alias("ts"), "url").where(F.col("uid").isNotNull() & F.col("ts").isNotNull())
+    # Spark joins hits that are exactly the gap apart, which here start a new visit; times are whole seconds
+    visit = F.session_window("ts", f"{gap_seconds * 1000 - 500} milliseconds")
+    first = F.min(F.struct("ts", F.col("url").isNull().alias("none"), "url")).alias("first")
+    visits = (hits.withWatermark("ts", f"{late_seconds} seconds").groupBy("uid", visit)
+              .agg(first, F.max("ts").alias("session_end"), F.count(F.lit(1)).alias("hits"), F.collect_set("url").alias("pages"))
+              .select("uid", F.col("first.ts").alias("session_start"), "session_end", "hits",
+                      F.size("pages").cast("bigint").alias("urls"), F.col("first.url").alias("entry_url")))
+    run_until_done(visits.writeStream.outputMode("append").format("parquet").option("path", f"{target}/visits"), f"{target}/checkpoint")
+    return spark.read.schema(visits.schema).parquet(f"{target}/visits")
+
+
 HITS_SCHEMA = "ip string, uid string, access_time string, url string, loaded_day string, day string"
 
 

@@ -24,15 +24,20 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
-def last_version(spark: SparkSession, root: str) -> int | None:
-    """The newest completely written folder ``v=<number>`` under ``root``, None without one."""
+def finished_folders(spark: SparkSession, root: str) -> list[str]:
+    """The names of the completely written tables right under ``root``."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(root)
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not fs.exists(p):
-        return None
+        return []
     names = [s.getPath().getName() for s in fs.listStatus(p)]
-    return max((int(n[2:]) for n in names if n.startswith("v=") and path_exists(spark, f"{root}/{n}/_SUCCESS")), default=None)
+    return [n for n in names if path_exists(spark, f"{root}/{n}/_SUCCESS")]
+
+
+def last_version(spark: SparkSession, root: str) -> int | None:
+    """The newest completely written folder ``v=<number>`` under ``root``, None without one."""
+    return max((int(n[2:]) for n in finished_folders(spark, root) if n.startswith("v=")), default=None)
 
 
 def table_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None,
