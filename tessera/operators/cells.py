@@ -94,16 +94,19 @@ def rows_with_anchor(current: DataFrame, column: str, test: Column) -> DataFrame
     return current.withColumn("_anchor", anchor).where(F.col("version") == F.col("_anchor")).drop("_anchor")
 
 
+def version_limit(max_versions: dict[str, int], default_max: int = 3) -> Column:
+    """How many versions a cell of the row's family keeps."""
+    return F.coalesce(*[F.when(F.col("family") == k, F.lit(v)) for k, v in max_versions.items()], F.lit(default_max))
+
+
 def apply_puts(store: DataFrame, puts: DataFrame, max_versions: dict[str, int], default_max: int = 3) -> DataFrame:
     """Adds put versions (same version replaces the value; among several puts at one
     version the largest value wins) and keeps the newest ``max_versions[family]`` per cell."""
     p = puts.groupBy(*VERSIONED).agg(F.max("value").alias("_put"), F.lit(True).alias("_is_put"))
     merged = distinct_cells(store).join(p, VERSIONED, "full").select(
         *VERSIONED, F.when(F.col("_is_put"), F.col("_put")).otherwise(F.col("value")).alias("value"))
-    limit = F.coalesce(F.create_map(*[x for k, v in max_versions.items() for x in (F.lit(k), F.lit(v))])[F.col("family")],
-                       F.lit(default_max))
     w = Window.partitionBy(*CELL).orderBy(F.desc("version"))
-    return merged.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= limit).drop("_rn")
+    return merged.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= version_limit(max_versions, default_max)).drop("_rn")
 
 
 def apply_deletes(store: DataFrame, targets: DataFrame) -> DataFrame:

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from tessera.operators import cells as C
-from tessera.session import read_table
+from tessera.operators.bucketed import BucketedCells
+from tessera.session import read_table, run_dir
 
 # Current cells in DuckDB, shared by the DuckDB statements below that check these jobs.
 CURRENT_CTE = """
@@ -87,6 +88,17 @@ def cells_apply_puts(spark: SparkSession, base: str, max_versions: dict[str, int
     return C.apply_puts(store(spark, base), mutations(spark, base, "put"), max_versions or MAX_VERSIONS)
 
 
+def cells_put_bucketed(spark: SparkSession, base: str, max_versions: dict[str, int] | None = None,
+                       target: str | None = None) -> DataFrame:
+    """The same puts merged into a stored table that is bucketed by row key: only the puts are shuffled. The store under
+    ``target`` is loaded from the cells once and then goes from batch to batch."""
+    kept = BucketedCells(spark, target or run_dir(spark, "cells_put_bucketed"))
+    if not kept.exists():
+        kept.load(read_table(spark, base, "wide_cells"))
+    kept.put(mutations(spark, base, "put"), max_versions or MAX_VERSIONS)
+    return kept.read()
+
+
 CELLS_APPLY_DELETES_SQL = """
 WITH s AS (SELECT DISTINCT row_key, family, qualifier, version, value FROM wide_cells),
 t AS (SELECT DISTINCT row_key, family, qualifier FROM cell_mutations WHERE op = 'delete'),
@@ -344,3 +356,34 @@ def cells_combined_filter(spark: SparkSession, base: str, predicate=None) -> Dat
     """Whole rows matching a nested AND/OR of typed comparisons and regular expressions;
     a leaf whose column the row lacks is true."""
     return C.rows_matching(current(spark, base), predicate or DEFAULT_PREDICATE)
+
+
+CELLS_ROW_HISTORY_SQL = """
+WITH p AS (SELECT row_key, version, """ + ", ".join(
+    f"max(CASE WHEN family || ':' || qualifier = '{c}' THEN value END) AS {a}" for c, a, _ in KNOWN_COLUMNS) + """
+  FROM wide_cells WHERE family || ':' || qualifier IN (""" + ", ".join(f"'{c}'" for c, _, _ in KNOWN_COLUMNS) + """)
+  GROUP BY row_key, version)
+SELECT row_key, version AS valid_from, lead(version) OVER w AS valid_to, """ + ", ".join(
+    f"last_value({a} IGNORE NULLS) OVER w AS {a}" for _, a, _ in KNOWN_COLUMNS) + """
+FROM p WINDOW w AS (PARTITION BY row_key ORDER BY version ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+"""
+
+
+def row_history(cells: DataFrame, columns: dict[str, str]) -> DataFrame:
+    """One row per row key and version of any of ``columns`` (``family:qualifier`` to name): the row as it stood
+    from ``valid_from`` until just before ``valid_to``.
+
+    The cells are pivoted first, so repeats collapse in the partial aggregation and what is ordered per row key is
+    its kept versions. Values travel in structs, which keeps a stored null apart from a column not written yet."""
+    name = C.column_name()
+    written = [F.max(F.when(name == c, F.struct("value"))).alias(a) for c, a in columns.items()]
+    changes = cells.where(name.isin(list(columns))).groupBy("row_key", "version").agg(*written)
+    order = Window.partitionBy("row_key").orderBy("version")
+    so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    stood = [F.last(a, ignorenulls=True).over(so_far)["value"].alias(a) for a in columns.values()]
+    return changes.select("row_key", F.col("version").alias("valid_from"), F.lead("version").over(order).alias("valid_to"), *stood)
+
+
+def cells_row_history(spark: SparkSession, base: str) -> DataFrame:
+    """How each row of the store looked between one change and the next; the rows without ``valid_to`` are the current ones."""
+    return row_history(read_table(spark, base, "wide_cells"), {c: a for c, a, _ in KNOWN_COLUMNS})
