@@ -5,6 +5,7 @@ import re
 
 from pyspark.sql import functions as F
 
+from tessera.llm import near_duplicates as module
 from tessera.llm.near_duplicates import corpus_near_duplicates, drop_near_duplicates, near_duplicates
 
 SCHEMA = "doc_id bigint, text string, lang string, n bigint, sketch string"  # with clashing names
@@ -66,6 +67,18 @@ def test_group_of_near_copies_compared_in_blocks(spark):
     assert result(near_duplicates(df, shingle=2, list_limit=10, block=1500)) == all_pairs(texts, 2)
 
 
+def test_common_phrases_bring_no_unlike_documents_together(spark, tmp_path, monkeypatch):
+    """All pairs of words are common here, so every list is long, but few documents need a comparison on full sets."""
+    rng = random.Random(4)
+    texts = {i: " ".join(rng.choice("abcdefghijkl") for _ in range(40)) for i in range(200)}
+    texts |= {200 + i: f"{texts[7]} x{i}" for i in range(3)}
+    monkeypatch.setattr(module, "run_dir", lambda *_: str(tmp_path))
+    df = spark.createDataFrame([(i, t, None, 1, "s") for i, t in texts.items()], SCHEMA)
+    assert result(near_duplicates(df, shingle=2, list_limit=10)) == all_pairs(texts, 2)
+    compared = {r["id"] for r in spark.read.parquet(f"{tmp_path}/involved").collect()}
+    assert compared >= {7, 200, 201, 202} and len(compared) < 30
+
+
 def test_odd_rows(spark):
     texts = {1: None, 2: "", 3: " \n\t ", 4: "One", 5: "one ", 6: "two", 7: "a b c d e f", 8: "A  b\nc d e f",
              9: "é x y z", 10: "b c d e f"}
