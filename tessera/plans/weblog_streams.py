@@ -33,28 +33,29 @@ def sliding_counts_from_panes(panes: DataFrame, key: str, panes_per_window: int,
     from hit counts per (key, pane).
 
     A pane p lies in the windows starting at p-W+1 .. p, so each key's count is a step
-    function of the window start that changes only at p-W+1 (+n) and p+1 (-n). The change
-    points are summed per key, a running sum gives each constant segment, and segments with
-    a positive count are expanded to their window starts. The sweep is partitioned by key
-    and holds at most two points per pane of the time span, however many hits there are."""
+    function of the window start that changes only at p-W+1 (+n) and p+1 (-n). The starts are
+    cut into blocks of several windows, and each pane goes to the one or two blocks that hold its
+    starts. There the changes are summed, a running sum gives each constant segment, and
+    segments with a positive count are expanded to their starts. So panes are shuffled once,
+    and a task holds one block of a key, not its whole time span. A pane's count may come in
+    several rows."""
     w = panes_per_window
-    changes = panes.select(key, F.explode(F.array(
-        F.struct((F.col("pane") - (w - 1)).alias("at"), F.col("n").alias("d")),
+    span = max(4 * w, 20_000)  # starts in a block
+    first = F.col("pane") - (w - 1)
+    blocks = F.explode(F.sequence(F.floor(first / span), F.floor(F.col("pane") / span))).alias("block")
+    # the number of partitions is given, as the output is far larger than what is shuffled
+    parts = int(panes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = panes.select(key, "pane", "n", blocks).repartition(parts, key, "block")
+    end = (F.col("block") + 1) * span
+    changes = dealt.select(key, "block", F.explode(F.array(
+        F.struct(F.greatest(first, end - span).alias("at"), F.col("n").alias("d")),
         F.struct((F.col("pane") + 1).alias("at"), (-F.col("n")).alias("d")))).alias("c"))
-    points = changes.groupBy(key, F.col("c.at").alias("at")).agg(F.sum("c.d").alias("d"))
-    order = Window.partitionBy(key).orderBy("at")
+    points = changes.where(F.col("c.at") < end).groupBy(key, "block", F.col("c.at").alias("at")).agg(F.sum("c.d").alias("d"))
+    order = Window.partitionBy(key, "block").orderBy("at")
     segments = (points.withColumn("level", F.sum("d").over(order.rowsBetween(Window.unboundedPreceding, 0)))
-                .withColumn("until", F.lead("at").over(order) - 1)
-                .where((F.col("level") > 0) & F.col("until").isNotNull()))
-    # Segments can span a whole window or more; they are cut into chunks of at most
-    # ``chunk`` starts and spread over the shuffle partitions before the expansion, since
-    # the expanded output is far larger than the segments the partition sizes were based on.
-    chunk = max(w, 1)
-    pieces = segments.select(key, "level", "until", F.explode(F.sequence("at", "until", F.lit(chunk).cast("bigint"))).alias("c0"))
-    pieces = pieces.select(key, "level", "c0", F.least(F.col("c0") + (chunk - 1), F.col("until")).alias("c1"))
-    parts = int(panes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    spread = pieces.repartition(parts, key, "c0")
-    starts = spread.select(key, "level", F.explode(F.sequence("c0", "c1")).alias("start"))
+                .withColumn("until", F.coalesce(F.lead("at").over(order), end) - 1)
+                .where(F.col("level") > 0))
+    starts = segments.select(key, "level", F.explode(F.sequence("at", "until")).alias("start"))
     return starts.select(F.timestamp_seconds(F.col("start") * pane_seconds).alias("window_start"),
                          F.timestamp_seconds((F.col("start") + w) * pane_seconds).alias("window_end"),
                          key, F.col("level").alias("cnts"))
@@ -76,8 +77,7 @@ def url_hits_24h_sliding(spark: SparkSession, base: str, window_seconds: int = 8
         return batch.groupBy("url", pane.alias("pane")).agg(F.count(F.lit(1)).alias("n"))
 
     run_until_done(hits.writeStream.foreachBatch(batch_deltas(f"{target}/panes", summarize)), f"{target}/checkpoint")
-    panes = read_deltas(spark, f"{target}/panes", "url string, pane long, n long").groupBy("url", "pane").agg(
-        F.sum("n").alias("n"))
+    panes = read_deltas(spark, f"{target}/panes", "url string, pane long, n long")
     return sliding_counts_from_panes(panes, "url", window_seconds // slide_seconds, slide_seconds).select(
         "window_start", "window_end", "url", "cnts")
 

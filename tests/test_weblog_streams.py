@@ -20,6 +20,19 @@ def test_sliding_panes_equal_brute_force(spark):
     assert got == want
 
 
+def test_sliding_counts_shuffle_panes_once(spark):
+    """Made-up hits around the place where blocks of window starts meet; one pane comes in two rows."""
+    hits = [("a", 19_998, 2), ("a", 20_003, 1), ("a", 20_003, 4), (None, 40_000, 1)]
+    out = ws.sliding_counts_from_panes(spark.createDataFrame(hits, "url string, pane long, n long"), "url", 5, 4)
+    assert out._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    want = {}
+    for url, pane, n in hits:
+        for start in range(pane - 4, pane + 1):
+            want[url, start * 4] = want.get((url, start * 4), 0) + n
+    got = out.select("url", F.unix_seconds("window_start"), "cnts").collect()
+    assert len(got) == len(want) and {(r[0], r[1]): r[2] for r in got} == want
+
+
 def test_24h_windows_law(spark, small_base):
     out = ws.url_hits_24h_sliding(spark, small_base)
     total = out.agg(F.sum("cnts")).first()[0]
