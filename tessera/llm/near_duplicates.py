@@ -123,9 +123,9 @@ def _value_frequencies(reps: DataFrame) -> np.ndarray:
         yield pa.RecordBatch.from_arrays([pa.array(often), pa.array(total[often])], ["slot", "times"])
 
     parts = reps.select("sketch").mapInArrow(run, "slot bigint, times bigint")
-    counts = parts.groupBy("slot").agg(F.sum("times").alias("times")).toPandas()
+    counts = parts.groupBy("slot").agg(F.sum("times").alias("times")).toArrow()  # two columns of numbers; as row objects they take hundreds of MB
     table = np.ones(FREQUENCY_SLOTS, np.int64)
-    table[counts["slot"].to_numpy(np.int64)] = counts["times"].to_numpy(np.int64)
+    table[counts["slot"].to_numpy()] = counts["times"].to_numpy()
     return table
 
 

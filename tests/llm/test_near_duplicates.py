@@ -2,6 +2,7 @@
 
 import random
 import re
+import tracemalloc
 
 from pyspark.sql import functions as F
 
@@ -89,3 +90,21 @@ def test_odd_rows(spark):
     left = drop_near_duplicates(repeated)
     assert left.columns == df.columns
     assert sorted((r["doc_id"] or 0) for r in left.collect()) == [0, 1, 2, 3, 4, 6, 7, 9, 10]
+
+
+def test_value_frequencies_reach_the_driver_as_numbers(spark):
+    # made-up sketches that fill every slot of the table
+    sketches = spark.range(module.FREQUENCY_SLOTS).select(F.array(F.col("id") * 128, F.col("id") * 128).alias("sketch"))
+    setting = "spark.sql.execution.arrow.pyspark.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "false")  # as in a session without this package's settings
+    tracemalloc.start()
+    try:
+        table = module._value_frequencies(sketches)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+        spark.conf.set(setting, before)
+    assert (table == 2).all()
+    assert peak < 8 * table.nbytes
+    assert (module._value_frequencies(sketches.limit(0)) == 1).all()
