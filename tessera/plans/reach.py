@@ -2,15 +2,17 @@
 
 Distinct counts of single days can't be added up, since visitors return. So each day is stored once as
 sets that can be united: every visitor IP has a number, given on its first day, and a day's visitors of
-a URL are bitmaps over those numbers. A period of any length is answered by uniting bitmaps. Blocks of
-2, 4, 8, ... days are built from pairs of the next smaller ones, and since uniting may count a day
-twice, two overlapping blocks make up any length.
+a URL are bitmaps over those numbers, in words of 64 of which only those with a visitor are kept. From
+one date to the next, a period gains the visitors of its new day that none of its days had, and loses
+those of the day it leaves behind that no later one has. Both follow from the united words of the days
+before and after, and their running total is the reach of a period of any length.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from tessera.operators.positions import with_position
 from tessera.plans.weblog import access_log
@@ -19,7 +21,7 @@ from tessera.sources.tables import read_back, write_partitioned
 from tessera.streaming.sources import path_exists
 
 IPS = "ip string, number bigint"
-VISITORS = "url string, bucket bigint, bits binary, day string"
+VISITORS = "url string, word bigint, bits bigint, day string"
 HITS = "url string, pv bigint, day string"
 
 
@@ -50,8 +52,8 @@ def store_days(log: DataFrame, store: str, again: list[str] | None = None) -> No
     fresh.select("ip", (F.col("number") + first).alias("number")).write.mode("append").parquet(f"{store}/ips")
 
     numbered = visitors.join(_stored(spark, f"{store}/ips", IPS), "ip")
-    sets = numbered.groupBy("url", F.bitmap_bucket_number("number").alias("bucket"), "day").agg(
-        F.bitmap_construct_agg(F.bitmap_bit_position("number")).alias("bits"))
+    sets = numbered.groupBy("url", F.shiftright("number", 6).alias("word"), "day").agg(
+        F.bit_or(F.expr("shiftleft(1L, CAST(number & 63 AS INT))")).alias("bits")).select("url", "word", "bits", "day")
     write_partitioned(sets, f"{store}/visitors", ["day"], computed=again)
     write_partitioned(counted.groupBy("url", "day").agg(F.sum("n").alias("pv")).select("url", "pv", "day"), f"{store}/hits", ["day"], computed=again)
 
@@ -66,27 +68,25 @@ def reach(spark: SparkSession, store: str, lengths: list[int]) -> DataFrame:
     hits = _stored(spark, f"{store}/hits", HITS).withColumn("d", _day_number(F.col("day")))
     last = hits.agg(F.max("d")).first()[0] or 0
 
-    def carried(rows: DataFrame, *shifts: int) -> DataFrame:
-        """Each row at its own day and so many days later, the last stored day at most."""
-        return rows.withColumn("d", F.explode(F.array(*[F.col("d") + s for s in sorted(set(shifts))]))).where(F.col("d") <= last)
-
-    def united(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("url", "d", "bucket").agg(F.bitmap_or_agg("bits").alias("bits"))
-
-    visitors = _stored(spark, f"{store}/visitors", VISITORS)
-    blocks = [visitors.select("url", _day_number(F.col("day")).alias("d"), "bucket", "bits")]  # of 2^i days that end on d
-    while 2 << (len(blocks) - 1) <= max(lengths):
-        blocks.append(united(carried(blocks[-1], 0, 1 << (len(blocks) - 1))))
-    parts = []
-    for n in lengths:
-        block = n.bit_length() - 1
-        sets = united(carried(blocks[block], 0, n - (1 << block)))
-        parts.append(sets.select("url", "d", F.lit(n).alias("days"), F.lit(0).cast("bigint").alias("pv"), F.bitmap_count("bits").alias("visitors")))
-        parts.append(carried(hits, *range(n)).select("url", "d", F.lit(n).alias("days"), "pv", F.lit(0).cast("bigint").alias("visitors")))
-    found = parts[0]
-    for part in parts[1:]:
-        found = found.union(part)
-    return (found.groupBy("url", "d", "days").agg(F.sum("pv").alias("pv"), F.sum("visitors").alias("visitors"))
+    words = _stored(spark, f"{store}/visitors", VISITORS).withColumn("d", _day_number(F.col("day")))
+    days = Window.partitionBy("url", "word").orderBy("d")
+
+    def not_in(first: int, last: int) -> Column:
+        """How many of a word's visitors have no visit from so many days later to so many days later."""
+        others = F.coalesce(F.bit_or("bits").over(days.rangeBetween(first, last)), F.lit(0))
+        return F.bit_count(F.col("bits").bitwiseAND(F.bitwise_not(others))).cast("bigint")
+
+    def change(shift: int, n: int, visitors: Column) -> Column:
+        return F.struct((F.col("d") + shift).alias("d"), F.lit(n).alias("days"), visitors.alias("change"))
+
+    changes = words.select("url", F.array(*[c for n in lengths for c in (change(0, n, not_in(-n, -1)), change(n, n, -not_in(1, n)))]).alias("changes"))
+    views = hits.select("url", "d", "pv", F.explode(F.array(*[F.lit(n) for n in lengths])).alias("days")).select(
+        "url", F.explode(F.sequence(F.col("d"), F.col("d") + F.col("days") - 1)).alias("d"), "days", "pv")
+    found = (changes.select("url", F.inline("changes")).select("*", F.lit(None).cast("bigint").alias("pv"))
+             .unionByName(views.withColumn("change", F.lit(0).cast("bigint")))
+             .where(F.col("d") <= last).groupBy("url", "d", "days").agg(F.sum("pv").alias("pv"), F.sum("change").alias("change")))
+    total = F.sum("change").over(Window.partitionBy("url", "days").orderBy("d"))
+    return (found.withColumn("visitors", total).where("pv IS NOT NULL")
             .select("url", F.date_add(F.lit("1970-01-01").cast("date"), F.col("d")).cast("string").alias("last_day"), "days", "pv", "visitors"))
 
 

@@ -1,5 +1,7 @@
 import os
 
+from pyspark.sql import functions as F
+
 from tessera.plans import reach
 from tests.compare import assert_same_rows
 
@@ -36,3 +38,13 @@ def test_new_days_leave_stored_ones_alone(spark, tmp_path):
     assert got == want
     reach.store_days(spark.createDataFrame([("z", "u", "", "x", "2026-03-01")], SCHEMA), store, again=["2026-03-01", "2026-03-09"])
     assert [tuple(r) for r in reach.reach(spark, store, [1]).where("last_day in ('2026-03-01', '2026-03-09')").collect()] == [("x", "2026-03-01", 1, 1, 1)]
+
+
+def test_a_stored_day_takes_room_by_its_visitors(spark, tmp_path):
+    # made-up hits: every page has a single visitor among many
+    rows = [(f"ip{i}", "u", "", f"page{i}", "2026-03-01") for i in range(200)]
+    store = str(tmp_path / "store")
+    reach.store_days(spark.createDataFrame(rows, SCHEMA), store)
+    longest = spark.read.parquet(f"{store}/visitors").select(F.max(F.length(F.to_json(F.struct("*"))))).first()[0]
+    assert longest < 200
+    assert {tuple(r)[2:] for r in reach.reach(spark, store, [2]).collect()} == {(2, 1, 1)}
