IP ranges: ip_province_lookup parses each address once, not once per hit

Symptom: ip_province_lookup took 2,128 CPU seconds per GB over a log of 2.4 million hits with 60,000 different addresses.
Evidence: The log was read twice, for addresses with and without a rule. Spark moved the anti-joins and a null check below the step that removes repeated addresses, so every hit was parsed; those two stages took 64 of 65 task seconds.
Fix: range_join puts ranges into buckets of one size where few are needed, as for any disjoint IPv4 rules, and gets all rows from one outer join. Nested ranges that would fill too many buckets are joined as before.
Effect: at 1 GB of input CPU 762 -> 151 s, shuffle 0.08 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.07 GB, longest task 44 -> 3 s, peak JVM execution memory of a task 69 -> 42 MB; at 6 GB of input CPU 3980 -> 282 s, shuffle 0.55 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 0.82 -> 0.41 GB, longest task 122 -> 5 s, peak JVM execution memory of a task 85 -> 67 MB; with hot keys, at 1 GB of input CPU 786 -> 151 s, shuffle 0.08 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.06 GB, longest task 46 -> 3 s, peak JVM execution memory of a task 69 -> 42 MB.

@@ -3,10 +3,11 @@
 Spark plans ``x BETWEEN lo AND hi`` as a nested-loop join. Here ranges are put into buckets, points
 and ranges are equi-joined on the bucket, and the ``between`` test runs on the pairs.
 
-``range_join`` takes ranges that overlap and nest. Buckets come in several sizes, and a range goes into
-those about as wide as itself, of which it touches two at most; a point looks into one bucket of each
-size that occurs. ``explode_ranges`` has a single size, which suits disjoint ranges: together they fill
-every bucket once. ``aligned_blocks`` cuts ranges so exactly that no ``between`` test is left.
+``explode_ranges`` has buckets of a single size, which suits disjoint ranges: together they fill every
+bucket once. ``range_join`` also takes ranges that overlap and nest. Where these would fill too many
+buckets of a single size, there are several sizes, and a range goes into those about as wide as itself,
+of which it touches two at most; a point looks into one bucket of each size that occurs.
+``aligned_blocks`` cuts ranges so exactly that no ``between`` test is left.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from tessera.functions.ip import ip_number
 from tessera.operators.broadcast import bounded_broadcast
 
 UNKNOWN_PROVINCE = "未知"  # the label for an address that no rule covers ("unknown")
+SINGLE_SIZE_BUCKETS = 65_536  # disjoint ranges of IPv4 numbers touch so many buckets of 2^16, and one more for each range
 
 
 def explode_ranges(ranges: DataFrame, lo: str, hi: str, bits: int = 16) -> DataFrame:
@@ -30,10 +32,20 @@ def range_join(points: DataFrame, x: str, ranges: DataFrame, lo: str, hi: str,
                how: str = "left", bits: int = 16, broadcast_max_rows: int = 2_000_000) -> DataFrame:
     """Rows of ``points`` joined with every range where lo <= x <= hi (``how`` is ``left``
     or ``inner``). Overlapping ranges each give a row; a NULL x matches nothing. Bounds and
-    points lie between 0 and 2^62. Buckets hold 2^``bits`` numbers, 16 times as many, and so on."""
+    points lie between 0 and 2^62. Buckets hold 2^``bits`` numbers; for ranges that touch too many
+    of these, also 16 times as many, and so on.
+
+    With a single size, one outer join gives all rows, and ``points`` is computed once."""
+    ranges = ranges.where(F.col(lo) <= F.col(hi))
+    touched = F.shiftright(F.col(hi), bits) - F.shiftright(F.col(lo), bits) + 1
+    n, buckets = ranges.agg(F.count("*"), F.sum(touched.cast("double"))).first()
+    if not n or buckets <= n + SINGLE_SIZE_BUCKETS:
+        pieces = bounded_broadcast(explode_ranges(ranges, lo, hi, bits), broadcast_max_rows)
+        inside = (F.col(x) >= pieces[lo]) & (F.col(x) <= pieces[hi])
+        return points.join(pieces, (F.shiftright(F.col(x), bits) == pieces["_bucket"]) & inside, how).drop("_bucket")
+
     width = F.length(F.bin(F.col(hi) - F.col(lo)))  # bits that number the places of the range
-    sized = (ranges.where(F.col(lo) <= F.col(hi))
-             .withColumn("_level", F.greatest(F.lit(bits), bits + 4 * F.ceil((width - bits) / 4)).cast("int")))
+    sized = ranges.withColumn("_level", F.greatest(F.lit(bits), bits + 4 * F.ceil((width - bits) / 4)).cast("int"))
     levels = sorted(r[0] for r in sized.select("_level").distinct().collect())  # a dozen at most
     both = F.array(F.expr(f"shiftright(`{lo}`, _level)"), F.expr(f"shiftright(`{hi}`, _level)"))
     pieces = bounded_broadcast(sized.withColumn("_bucket", F.explode(F.array_distinct(both))), broadcast_max_rows)

@@ -30,6 +30,11 @@ def test_range_join_is_an_equi_join_on_buckets(spark, base):
     assert "NestedLoopJoin" not in plan and "CartesianProduct" not in plan
 
 
+def test_address_lookups_read_the_log_once(spark, base):
+    for lookup in (geo.ip_province_lookup, geo.ip_rule_matches):
+        assert plan_of(lookup(spark, base)).count("access_log.parquet") == 1
+
+
 def test_first_hits_use_aggregation_not_windows(spark, base):
     plan = plan_of(weblog.daily_active(weblog.access_log(spark, base)))
     assert "HashAggregate" in plan or "ObjectHashAggregate" in plan or "SortAggregate" in plan

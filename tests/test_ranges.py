@@ -33,6 +33,19 @@ def test_range_join_of_any_width(spark):
     assert sorted((tuple(r) for r in merged.collect()), key=str) == sorted(part + missing, key=str)
 
 
+def test_range_join_with_buckets_of_one_size(spark):
+    ranges = [(0, 9), (5, 200_000), (5, 200_000), (131_071, 131_072), (300_000, 300_000), (9, 3), (None, 7), (7, None)]
+    points = [0, 5, 5, 9, 10, 65_536, 131_071, 131_072, 200_000, 200_001, 300_000, 2**32 - 1, None, None]
+    df = spark.createDataFrame([(x,) for x in points], "x bigint")
+    rules = spark.createDataFrame(ranges, "lo bigint, hi bigint")
+    met = [(x, lo, hi) for x in points for lo, hi in ranges if None not in (x, lo, hi) and lo <= x <= hi]
+    alone = [(x, None, None) for x in points if x not in {m[0] for m in met}]
+    for most in (0, 100):
+        assert sorted(tuple(r) for r in range_join(df, "x", rules, "lo", "hi", "inner", broadcast_max_rows=most).collect()) == sorted(met)
+        left = range_join(df, "x", rules, "lo", "hi", broadcast_max_rows=most).collect()
+        assert sorted((tuple(r) for r in left), key=str) == sorted(met + alone, key=str)
+
+
 def test_aligned_blocks_cover_ranges_exactly(spark):
     ranges = made_up_ranges(random.Random(5))
     rows = aligned_blocks(spark.createDataFrame(ranges, "lo bigint, hi bigint").distinct(), "lo", "hi").collect()
