@@ -128,6 +128,18 @@ def test_ip_lookup_takes_rule_tables_of_any_size(spark, tmp_path):
     assert "NestedLoop" not in found._jdf.queryExecution().toString()
 
 
+def test_rule_matches_of_odd_addresses(spark, tmp_path):
+    """Made-up addresses: missing, malformed and repeated ones; two rules overlap and one comes twice."""
+    ips = ["0.0.0.5", "0.0.0.5", "0.0.0.9", "0.0.1.0", "0.0.0.256", "", None, None]
+    spark.createDataFrame([(ip,) for ip in ips], "ip string").write.parquet(str(tmp_path / "access_log.parquet"))
+    rules = [(0, 7, "a"), (5, 9, None), (9, 9, "b"), (9, 9, "b"), (None, 300, "c")]
+    spark.createDataFrame(rules, "ip_lo long, ip_hi long, province string").write.parquet(str(tmp_path / "ip_rules.parquet"))
+    got = [tuple(r) for r in geo.ip_rule_matches(spark, str(tmp_path)).collect()]
+    assert sorted(got, key=str) == sorted([
+        ("0.0.0.5", 5, 0, 7, "a"), ("0.0.0.5", 5, 5, 9, None), ("0.0.0.9", 9, 5, 9, None), ("0.0.0.9", 9, 9, 9, "b"), ("0.0.0.9", 9, 9, 9, "b"),
+        ("0.0.1.0", 256, None, None, None), ("0.0.0.256", None, None, None, None), ("", None, None, None, None)], key=str)
+
+
 def test_ip_number_examples(spark):
     df = spark.createDataFrame([("10.0.0.1",), ("256.1.1.1",), ("",), ("1.2.3",), (" 1.2.3.4",), ("1.2.3.4.5",)], "ip string")
     from tessera.functions.ip import ip_number
